@@ -16,6 +16,7 @@ from spokewise.operators import basket as mb
 from spokewise.operators.graph import connected_components, pagerank
 from spokewise.operators.star import (fact_with_brand, fact_with_store_state,
                                       sales_fact_from)
+from spokewise.sources.csv import read_csv
 from spokewise.sources.tables import Staging
 
 CATEGORY_SUPPORT = 0.1
@@ -162,3 +163,16 @@ def sampled_category_itemsets(spark: SparkSession, folder: str,
             seed += 1
     sets = mb.frequent_itemsets(sample, CATEGORY_SUPPORT)
     return sets.select("items", "support")
+
+
+def mine_category_rules_from_csv(spark: SparkSession, path: str,
+                                 min_support: float = CATEGORY_SUPPORT,
+                                 min_confidence: float = CATEGORY_CONFIDENCE) -> DataFrame:
+    """Rules from an uploaded order-line CSV with a header row.
+
+    Only order_id and category_name are used; the job fails with an error
+    naming a missing one.  No itemset or no rule gives an empty result with
+    the rule columns.
+    """
+    lines = read_csv(spark, path)
+    return mb.mine_rules(lines, min_support, min_confidence)

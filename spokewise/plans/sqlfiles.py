@@ -11,8 +11,9 @@ from importlib import resources
 
 
 #: Shared common-table-expression fragments, spliced in where a statement
-#: writes ``/*name*/``: the sales fact and the per-customer RFM steps.
-FRAGMENTS = ("fact", "days")
+#: writes ``/*name*/``: the sales fact, the per-customer RFM steps, and row
+#: counts of the staged and the warehouse tables.
+FRAGMENTS = ("fact", "days", "counts", "wcounts")
 
 
 def _read(name: str) -> str:
@@ -21,11 +22,16 @@ def _read(name: str) -> str:
 
 def job_sql(name: str) -> str:
     """Full text of ``sql/<name>.sql`` with its shared fragments spliced in."""
-    text = _read(name)
+    return expand(_read(name))
+
+
+def expand(text: str) -> str:
+    """``text`` with every ``/*fragment*/`` marker replaced by its CTEs."""
     for frag in FRAGMENTS:
         marker = f"/*{frag}*/"
         if marker in text:
-            text = text.replace(marker, _read(f"_{frag}").strip())
+            name = "warehouse_counts" if frag == "wcounts" else frag
+            text = text.replace(marker, _read(f"_{name}").strip())
     return text
 
 
