@@ -51,4 +51,4 @@ def utc_wall_clock(ts: Column | str) -> Column:
     Calendar cuts on change times (days, months) then mean UTC days and
     months whatever the session time zone is.
     """
-    return F.convert_timezone(F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
