@@ -51,18 +51,26 @@ class KeyedTable:
         self._with_range(df).write.mode("overwrite").partitionBy(RANGE_COL).parquet(self.path)
 
     def merge(self, touched: DataFrame,
-              rewrite: Callable[[DataFrame], DataFrame]) -> int:
+              rewrite: Callable[[DataFrame], DataFrame],
+              empty: DataFrame | None = None) -> int:
         """Rewrite the ranges holding any ``range_key`` value of ``touched``.
 
         ``rewrite`` receives the current rows of those ranges (range column
         dropped) and returns their new rows; returns the ranges rewritten.
+        Before the table exists it receives ``empty`` (a frame with the
+        table's columns and no rows).
         """
         checkpoint_dir(self.spark)
         ranges = sorted(r[0] for r in self._with_range(touched.select(self.range_key))
                         .select(RANGE_COL).distinct().collect())
         if not ranges:
             return 0
-        current = self._read_ranges(ranges).drop(RANGE_COL)
+        if self.exists():
+            current = self._read_ranges(ranges).drop(RANGE_COL)
+        elif empty is not None:
+            current = empty.limit(0)
+        else:
+            raise ValueError(f"no table at {self.path} and no empty frame given")
         new = self._with_range(rewrite(current)).checkpoint(eager=True)
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RANGE_COL).parquet(self.path))
@@ -80,7 +88,7 @@ class KeyedTable:
 
         def rewrite(current: DataFrame) -> DataFrame:
             return current.join(keys, list(on), "left_anti").unionByName(new_rows)
-        return self.merge(touched, rewrite)
+        return self.merge(touched, rewrite, empty=new_rows)
 
 
 def upsert_latest_orders(table: KeyedTable, changes: DataFrame) -> int:
@@ -90,7 +98,32 @@ def upsert_latest_orders(table: KeyedTable, changes: DataFrame) -> int:
 
     def rewrite(current: DataFrame) -> DataFrame:
         return latest_orders(current.unionByName(changes), cols)
-    return table.merge(changes.select("order_id"), rewrite)
+    return table.merge(changes.select("order_id"), rewrite, empty=changes)
+
+
+def apply_deltas(table: KeyedTable, deltas: DataFrame, key: Sequence[str],
+                 measures: Sequence[str], batch_id: int) -> int:
+    """Add per-key ``measures`` deltas of micro-batch ``batch_id``, once.
+
+    Each stored row carries ``last_batch``, the latest batch applied to it;
+    a key already at ``batch_id`` is left alone, so replaying a batch after
+    a failure never counts twice.  Rows whose measures fall to zero are
+    kept (as markers) and filtered out by readers.
+    """
+    key = list(key)
+    d = deltas.select(*key, *[F.col(m).alias(f"_d_{m}") for m in measures])
+    empty = deltas.select(*key, *measures, F.lit(0).cast("long").alias("last_batch"))
+
+    def rewrite(current: DataFrame) -> DataFrame:
+        both = current.join(d, key, "full_outer")
+        fresh = F.coalesce(F.col("last_batch"), F.lit(-1)) < batch_id
+        has_delta = F.col(f"_d_{measures[0]}").isNotNull()
+        cols = [F.when(fresh & has_delta,
+                       F.coalesce(F.col(m), F.lit(0)) + F.coalesce(F.col(f"_d_{m}"), F.lit(0)))
+                .otherwise(F.col(m)).cast(deltas.schema[m].dataType).alias(m) for m in measures]
+        last = F.when(fresh & has_delta, F.lit(batch_id)).otherwise(F.col("last_batch"))
+        return both.select(*key, *cols, last.cast("long").alias("last_batch"))
+    return table.merge(deltas.select(table.range_key), rewrite, empty=empty)
 
 
 def upsert_rows(table: KeyedTable, changes: DataFrame, key: Sequence[str]) -> int:

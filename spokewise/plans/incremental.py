@@ -51,9 +51,14 @@ class IncrementalSalesFact:
         upsert_latest_orders(self.headers, batch)
         changed = batch.select("order_id").distinct()
         newest = self.headers.read().join(changed, "order_id", "left_semi")
-        self.fact.replace_rows(changed, self._lines_for(newest), ["order_id"])
+        lines = self._lines_for(newest).checkpoint(eager=True)
+        self.fact.replace_rows(changed, lines, ["order_id"])
         batch.unpersist()
 
+    def empty_fact_schema(self):
+        """Schema of the stored fact."""
+        return self._lines_for(self.staging.orders.limit(0)).schema
+
     def read(self) -> DataFrame:
         return self.fact.read().select(*star.SALES_FACT_COLUMNS)
 
