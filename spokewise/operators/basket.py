@@ -251,3 +251,28 @@ def category_suggestions(fact: DataFrame, rules: DataFrame, top: int = 3,
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select(customer_col, F.col("rank").cast("int").alias("rank"),
                          item_col, "score")
+
+
+#: Largest vocabulary a one-hot matrix may have (one column per item).
+MAX_ONE_HOT_ITEMS = 1000
+
+
+def one_hot(basket_df: DataFrame, vocabulary: Sequence[str] | None = None,
+            basket_col: str = "order_id",
+            max_items: int = MAX_ONE_HOT_ITEMS) -> DataFrame:
+    """Baskets as a boolean matrix: one column per item, in sorted order.
+
+    Without ``vocabulary`` the distinct items of the baskets are used; the
+    vocabulary is metadata (one name per column) and is refused above
+    ``max_items``.  Each cell is an ``array_contains`` test, evaluated in
+    the JVM with no further shuffle.
+    """
+    if vocabulary is None:
+        items = (basket_df.select(F.explode("items").alias("i")).distinct()
+                 .limit(max_items + 1).collect())
+        vocabulary = [r["i"] for r in items]
+    vocabulary = sorted(set(vocabulary))
+    if len(vocabulary) > max_items:
+        raise ValueError(f"more than {max_items} distinct items for a one-hot matrix")
+    cells = [F.array_contains("items", F.lit(v)).alias(str(v)) for v in vocabulary]
+    return basket_df.select(basket_col, *cells)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import basket as mb
+from spokewise.operators.frames import preview
 from spokewise.operators.graph import connected_components, pagerank
 from spokewise.operators.star import (fact_with_brand, fact_with_store_state,
                                       sales_fact_from)
@@ -38,7 +39,12 @@ def category_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The five baskets with the smallest order ids."""
-    return _category_baskets(spark, folder).orderBy("order_id").limit(5)
+    return preview(_category_baskets(spark, folder), 5, ["order_id"])
+
+
+def basket_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Category baskets as a boolean matrix, one column per category."""
+    return mb.one_hot(_category_baskets(spark, folder))
 
 
 def category_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:

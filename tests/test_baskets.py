@@ -126,3 +126,17 @@ def test_rules_equal_brute_force(spark, baskets, min_support, min_conf):
     got = {(tuple(r["antecedents"]), tuple(r["consequents"])): (r["freq_z"], r["freq_x"], r["freq_y"])
            for r in rules}
     assert got == want
+
+
+def test_one_hot_round_trip(spark):
+    b = mb.baskets(lines_df(spark, LINES))
+    matrix = mb.one_hot(b)
+    assert matrix.columns == ["order_id", "A", "B", "C", "D"]
+    back = {r["order_id"]: sorted(c for c in "ABCD" if r[c]) for r in matrix.collect()}
+    assert back == {r["order_id"]: list(r["items"]) for r in b.collect()}
+
+
+def test_one_hot_refuses_huge_vocabulary(spark):
+    b = mb.baskets(lines_df(spark, [(i, f"item{i}") for i in range(12)]))
+    with pytest.raises(ValueError):
+        mb.one_hot(b, max_items=10)
