@@ -108,21 +108,31 @@ def dropped_lines(orders: DataFrame, items: DataFrame, customers: DataFrame,
 
 def reconcile(items: DataFrame, fact: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row comparing staged lines, current lines, fact lines and revenue
-    with total customer spend; each figure is a scalar subquery."""
-    spark = fact.sparkSession
-    staged = items.select(F.count(F.lit(1))).scalar()
-    current = items.select("order_id", "item_id").distinct().select(F.count(F.lit(1))).scalar()
-    fact_lines = fact.select(F.count(F.lit(1))).scalar()
-    revenue = fact.select(F.sum("sales_amount")).scalar()
-    monetary = metrics.select(F.sum("monetary")).scalar()
-    row = spark.range(1).select(
-        staged.alias("staged_lines"), current.alias("current_lines"),
-        fact_lines.alias("fact_lines"),
-        revenue.cast("decimal(38,6)").alias("fact_revenue"),
-        monetary.cast("decimal(38,6)").alias("rfm_monetary"))
-    return row.select("*", F.coalesce(F.col("fact_revenue") == F.col("rfm_monetary"),
-                                      F.col("fact_revenue").isNull()
-                                      & F.col("rfm_monetary").isNull()).alias("matches"))
+    with total customer spend.
+
+    Each source is aggregated in its own single pass into a partial row;
+    the partial rows are unioned and folded into one row, so no input is
+    scanned twice and no cross join is needed.
+    """
+    fields = ["staged_lines", "current_lines", "fact_lines", "fact_revenue", "rfm_monetary"]
+    types = {"staged_lines": "long", "current_lines": "long", "fact_lines": "long",
+             "fact_revenue": "decimal(38,6)", "rfm_monetary": "decimal(38,6)"}
+
+    def partial(df: DataFrame, **aggs) -> DataFrame:
+        cols = [aggs[f].cast(types[f]).alias(f) if f in aggs
+                else F.lit(None).cast(types[f]).alias(f) for f in fields]
+        return df.agg(*cols)
+
+    parts = (partial(items, staged_lines=F.count(F.lit(1)))
+             .unionByName(partial(items.select("order_id", "item_id").distinct(),
+                                  current_lines=F.count(F.lit(1))))
+             .unionByName(partial(fact, fact_lines=F.count(F.lit(1)),
+                                  fact_revenue=F.sum("sales_amount")))
+             .unionByName(partial(metrics, rfm_monetary=F.sum("monetary"))))
+    row = parts.agg(*[F.max(f).alias(f) for f in fields])
+    same = F.coalesce(F.col("fact_revenue") == F.col("rfm_monetary"),
+                      F.col("fact_revenue").isNull() & F.col("rfm_monetary").isNull())
+    return row.select(*fields, same.alias("matches"))
 
 
 def email_key(email) -> F.Column:
