@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewise.operators import basket as mb
 from spokewise.operators.frames import preview

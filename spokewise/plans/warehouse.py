@@ -3,8 +3,7 @@ stages, source discovery and CSV input and output."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from spokewise.operators import rfm, star
@@ -170,9 +169,8 @@ def stage_csv_folder(spark: SparkSession, csv_dir: str, staging_dir: str) -> Dat
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def csv_folder_summary(spark: SparkSession, csv_dir: str) -> DataFrame:

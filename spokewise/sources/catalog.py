@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,9 +156,9 @@ def stage_tables(source, staging_dir: str) -> DataFrame:
 
     Colliding staged names are refused before anything is written, and
     none of the tables sharing a name is staged.  Each table replaces its
-    old copy and is counted during the write.  The first failed load raises,
-    so a run never continues on a mix of old and new staging; rerunning
-    rewrites the same tables.  Returns one manifest row per base table.
+    old copy; its rows are counted from the written files' metadata.  The
+    first failed load raises, so a run never continues on a mix of old and
+    new staging; rerunning rewrites the same tables.  Returns one manifest row per base table.
     """
     spark = source.spark
     listed = sorted(tuple(r) for r in base_tables(source).collect())
@@ -175,11 +175,9 @@ def stage_tables(source, staging_dir: str) -> DataFrame:
             rows.append((src, name, "absent", None))
             continue
         try:
-            obs = Observation()
-            (source.read_table(schema, table)
-             .observe(obs, F.count(F.lit(1)).alias("rows"))
-             .write.mode("overwrite").parquet(join_path(staging_dir, f"{name}.parquet")))
-            rows.append((src, name, "staged", int(obs.get["rows"])))
+            target = join_path(staging_dir, f"{name}.parquet")
+            source.read_table(schema, table).write.mode("overwrite").parquet(target)
+            rows.append((src, name, "staged", spark.read.parquet(target).count()))
         except Exception as exc:
             raise RuntimeError(f"staging {src} failed; later tables were not loaded") from exc
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass
@@ -33,11 +32,9 @@ class Warehouse:
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Store ``df`` as ``name``, replacing earlier contents; returns the
-        rows written, counted in the same pass."""
-        obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
-            .format("parquet").saveAsTable(self.qualified(name))
-        return int(obs.get["rows"])
+        rows written, read from the stored files' metadata."""
+        df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
+        return self.spark.table(self.qualified(name)).count()
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
