@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from spokewise.functions.labels import describe_rule, itemset_label
 from spokewise.operators.frames import require_columns
 from spokewise.operators.joins import join_small
+from spokewise.session import checkpoint_dir
 
 #: Largest frequent itemset whose 2^k - 2 splits are enumerated into rules.
 MAX_RULE_ITEMSET_SIZE = 20
@@ -127,8 +128,12 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.2,
     else:
         found = found.select(F.sort_array("items").alias("items"), "freq",
                              F.lit(n_total).cast("long").alias("n_baskets"))
-    return found.select(*group_cols, "items", "freq", "n_baskets",
-                        (F.col("freq") / F.col("n_baskets")).alias("support"))
+    found = found.select(*group_cols, "items", "freq", "n_baskets",
+                         (F.col("freq") / F.col("n_baskets")).alias("support"))
+    # FP-Growth's result is recomputed by every action on it; the itemsets
+    # are small, so mine once and keep them in the checkpoint folder.
+    checkpoint_dir(spark)
+    return found.checkpoint(eager=True)
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.2,

@@ -162,7 +162,7 @@ def sampled_category_itemsets(spark: SparkSession, folder: str,
     else:
         frac = min(1.0, (need + 5 * math.sqrt(need) + 10) / n)
         while True:
-            sample = b.sample(fraction=frac, seed=seed).persist()
+            sample = b.sample(fraction=frac, seed=seed).checkpoint(eager=True)
             if sample.count() >= need:
                 break
             seed += 1
