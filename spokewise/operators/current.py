@@ -39,12 +39,15 @@ def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None,
     return orders.groupBy(ORDER_KEY).agg(*aggs)
 
 
-def current_lines(items: DataFrame, prepartition: bool = True) -> DataFrame:
+def current_lines(items: DataFrame, prepartition: bool = False) -> DataFrame:
     """One row per (order_id, item_id); repeated rows are copies.
 
-    With ``prepartition`` the lines are hash-partitioned by order_id first:
-    that partitioning satisfies the de-duplication and is reused by the
-    join to the order headers, so the largest table shuffles once.
+    By default copies collapse in a map-side partial aggregate before any
+    shuffle, so even a group of copies holding a large share of all rows
+    never reaches one task whole.  ``prepartition=True`` instead
+    hash-partitions the lines by order_id first; the join to the order
+    headers then reuses that partitioning and the lines shuffle once, which
+    is cheaper when copies are known to be rare and small.
     """
     if prepartition:
         items = items.repartition(ORDER_KEY)

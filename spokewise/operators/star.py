@@ -91,11 +91,12 @@ def sales_fact(orders: DataFrame, items: DataFrame, customers: DataFrame,
                product_lookup: DataFrame | None = None) -> DataFrame:
     """One row per valid current order line with its net amount.
 
-    Plan: lines are de-duplicated on a hash partitioning by order_id that
-    the join to the order headers reuses; the product lookup (id → category)
-    is broadcast after a size check; headers are reduced to their latest
-    version and checked against customers and stores before they meet the
-    lines.
+    Plan: copies of lines collapse map-side before the lines shuffle; the
+    product lookup (id → category) is broadcast after a size check, so the
+    largest table meets the catalog without a shuffle; headers are reduced
+    to their latest version and checked against customers and stores as
+    narrow rows before they meet the lines in a sort-merge join on
+    order_id, whose skewed partitions AQE splits.
     """
     dims = product_lookup if product_lookup is not None else product_dim(
         products, brands, categories)
