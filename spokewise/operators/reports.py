@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.dates import quarter_start, quarters_between
+from spokewise.functions.dates import quarter_start, quarters_between, utc_wall_clock
 from spokewise.functions.money import gross_amount
 from spokewise.operators.joins import join_small
 
@@ -218,3 +218,29 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("active_customers")))
     out = join_small(counts, sized, "cohort_start")
     return out.select("cohort_start", "quarters_since", "active_customers", "cohort_size")
+
+
+def basket_size_distribution(fact: DataFrame) -> DataFrame:
+    """Orders per store and year by their number of fact lines and of
+    distinct categories."""
+    per_order = fact.groupBy("store_id", F.year("order_date").alias("year"), "order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("category_name").alias("categories"))
+    return per_order.groupBy("store_id", "year", "lines", "categories").agg(
+        F.count(F.lit(1)).alias("orders"))
+
+
+def late_order_versions(orders: DataFrame, min_days: int = 30) -> DataFrame:
+    """Extracted order versions changed at least ``min_days`` after the
+    order date, per store and UTC month of change, with the typical and
+    longest delay; a monitor of how late corrections reach the extract."""
+    changed = utc_wall_clock("updated_at").cast("date")
+    delay = F.datediff(changed, F.col("order_date"))
+    late = (orders.dropDuplicates(["order_id", "updated_at"])
+            .select("store_id", F.trunc(changed, "month").alias("change_month"),
+                    delay.alias("delay_days"))
+            .where(F.col("delay_days") >= min_days))
+    return late.groupBy("store_id", "change_month").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.avg("delay_days").cast("double").alias("mean_delay_days"),
+        F.max("delay_days").cast("int").alias("max_delay_days"))

@@ -128,3 +128,13 @@ def quarantine_order_lines(spark: SparkSession, folder: str,
     clean.write.mode("overwrite").parquet(join_path(out_dir, "clean_order_lines"))
     bad.write.mode("overwrite").parquet(join_path(out_dir, "quarantined_order_lines"))
     return spark.read.parquet(join_path(out_dir, "quarantined_order_lines"))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per store and year by lines and distinct categories."""
+    return reports.basket_size_distribution(_fact(spark, folder))
+
+
+def late_order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order versions changed 30 or more days after the order date."""
+    return reports.late_order_versions(Staging(spark, folder).orders)
