@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.operators import basket as mb
 from spokewise.operators.frames import preview
@@ -181,3 +182,13 @@ def mine_category_rules_from_csv(spark: SparkSession, path: str,
     """
     lines = read_csv(spark, path)
     return mb.mine_rules(lines, min_support, min_confidence)
+
+
+def category_rules_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Category rules mined separately for each quarter of the year (all
+    years pooled), to show seasonal co-purchase."""
+    lines = _fact(spark, folder).select(F.quarter("order_date").alias("quarter"),
+                                        "order_id", "category_name")
+    b = mb.baskets(lines, group_cols=["quarter"]).persist()
+    sets = mb.frequent_itemsets(b, CATEGORY_SUPPORT, group_cols=["quarter"])
+    return mb.association_rules(sets, CATEGORY_CONFIDENCE, group_cols=["quarter"])
