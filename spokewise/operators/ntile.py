@@ -61,7 +61,10 @@ def global_rank(df: DataFrame, order_by: Sequence[Column],
         _P, *group, _FIRST,
         F.coalesce(F.sum(_C).over(before), F.lit(0)).alias(_OFF),
         F.sum(_C).over(Window.partitionBy(*group)).alias(_N))
-    ranked = join_small(ordered, stats, [_P, *group])
+    # Without groups the stats hold one row per partition, a bound known in
+    # advance; with groups their size is checked before broadcasting.
+    ranked = (ordered.join(F.broadcast(stats), [_P]) if not group
+              else join_small(ordered, stats, [_P, *group]))
     return ranked.select(
         *[c for c in df.columns],
         (F.col(_I) - F.col(_FIRST) + F.col(_OFF)).alias(_R), F.col(_N))

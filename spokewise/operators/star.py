@@ -55,15 +55,16 @@ def product_dim(products: DataFrame, brands: DataFrame,
                 categories: DataFrame) -> DataFrame:
     """Products whose brand and category are known, with their names.
 
-    Brands and categories are small lookup tables and are broadcast after a
-    size check, so the product catalog is never shuffled.
+    All three are catalog tables; Spark's planner and AQE pick the join
+    strategy from their sizes.  Where the result meets order lines it is
+    broadcast only after an explicit size check (see :func:`sales_fact`).
     """
     p = products.select("product_id", "product_name", "brand_id",
                         "category_id", "model_year", "list_price")
     b = brands.select("brand_id", "brand_name").dropDuplicates(["brand_id"])
     c = (categories.select("category_id", "category_name")
          .dropDuplicates(["category_id"]))
-    return (join_small(join_small(p, b, "brand_id"), c, "category_id")
+    return (p.join(b, "brand_id").join(c, "category_id")
             .select(*PRODUCT_DIM_COLUMNS))
 
 

@@ -107,10 +107,13 @@ def refresh(source, root: str, namespace: str = "olap") -> list[tuple[str, str,
               for r in manifest if r["status"] == "staged"]
     staging = Staging(spark, staging_dir)
     warehouse = Warehouse(spark, namespace, join_path(root, namespace))
-    report += [("dimensions", n, c) for n, c in write_dimensions(staging, warehouse)]
-    report += [("facts", n, c) for n, c in write_facts(staging, warehouse)]
+    dims = write_dimensions(staging, warehouse)
+    facts = write_facts(staging, warehouse)
+    report += [("dimensions", n, c) for n, c in dims]
+    report += [("facts", n, c) for n, c in facts]
     stored = {name: warehouse.table(name) for name in WAREHOUSE_TABLES}
-    report += [("export", n, c) for n, c in csv.export_csv(stored, join_path(root, "export"))]
+    exported = csv.export_csv(stored, join_path(root, "export"), known_rows=dict(dims + facts))
+    report += [("export", n, c) for n, c in exported]
     return report
 
 
