@@ -6,7 +6,8 @@ a batch of changed orders touches few ranges, and a merge reads and
 rewrites only those: the new contents of the touched ranges are computed,
 materialised with a reliable checkpoint (which also cuts the plan's link
 to the files about to be replaced) and written with dynamic partition
-overwrite.  Ranges left empty are removed.  Every merge is idempotent —
+overwrite.  A range left empty is overwritten with a marker row that
+readers skip, so no file is ever deleted.  Every merge is idempotent —
 the rows a batch yields do not depend on whether it was applied before —
 so a run that stops half-way is repaired by running it again.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_wall_clock
 from spokewise.operators.current import latest_orders
-from spokewise.session import checkpoint_dir, delete_path, join_path, path_exists
+from spokewise.session import checkpoint_dir, join_path, path_exists
 
 RANGE_COL = "key_range"
 DEFAULT_RANGE_SIZE = 100_000
@@ -39,12 +40,16 @@ class KeyedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def _live(self, df: DataFrame) -> DataFrame:
+        """Rows that are not range markers (a marker has a NULL range key)."""
+        return df.where(F.col(self.range_key).isNotNull())
+
     def read(self) -> DataFrame:
         """Current contents, without the range column."""
-        return self.spark.read.parquet(self.path).drop(RANGE_COL)
+        return self._live(self.spark.read.parquet(self.path)).drop(RANGE_COL)
 
     def _read_ranges(self, ranges: list[int]) -> DataFrame:
-        return self.spark.read.parquet(self.path).where(F.col(RANGE_COL).isin(ranges))
+        return self._live(self.spark.read.parquet(self.path).where(F.col(RANGE_COL).isin(ranges)))
 
     def create(self, df: DataFrame) -> None:
         """Write the table from scratch, replacing any earlier one."""
@@ -72,12 +77,17 @@ class KeyedTable:
         else:
             raise ValueError(f"no table at {self.path} and no empty frame given")
         new = self._with_range(rewrite(current)).checkpoint(eager=True)
+        kept = {r[0] for r in new.select(RANGE_COL).distinct().collect()}
+        emptied = [r for r in ranges if r not in kept]
+        if emptied:
+            # An emptied range is overwritten with one marker row (NULL range
+            # key) that readers skip; nothing is deleted.
+            marker = self.spark.createDataFrame([(r,) for r in emptied], f"{RANGE_COL} long")
+            fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema.fields
+                    if f.name != RANGE_COL]
+            new = new.unionByName(marker.select(*fill, RANGE_COL))
         (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RANGE_COL).parquet(self.path))
-        kept = {r[0] for r in new.select(RANGE_COL).distinct().collect()}
-        for r in ranges:
-            if r not in kept:
-                delete_path(self.spark, join_path(self.path, f"{RANGE_COL}={r}"))
         return len(ranges)
 
     def replace_rows(self, changed_keys: DataFrame, new_rows: DataFrame,

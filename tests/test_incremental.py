@@ -28,7 +28,7 @@ def test_latest_version_wins_in_any_order(spark, tmp_path):
     assert got == again == [(1, 11), (2, 20), (3, 30)]
 
 
-def test_replace_rows_deletes_emptied_ranges(spark, tmp_path):
+def test_replace_rows_empties_ranges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), "k", range_size=10)
     table.create(spark.createDataFrame([(1, "a"), (15, "b")], "k long, v string"))
     empty = spark.createDataFrame([], "k long, v string")
