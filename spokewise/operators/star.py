@@ -21,6 +21,9 @@ CUSTOMER_DIM_COLUMNS = ("customer_id", "first_name", "last_name", "phone",
 STORE_DIM_COLUMNS = ("store_id", "store_name", "city", "state")
 PRODUCT_DIM_COLUMNS = ("product_id", "product_name", "brand_name",
                        "category_name", "model_year", "list_price")
+#: Most customer ids broadcast for the customer check (8 bytes each).
+CUSTOMER_BROADCAST_MAX = 5_000_000
+
 SALES_FACT_COLUMNS = ("order_id", "item_id", "order_date", "customer_id",
                       "product_id", "store_id", "category_name", "quantity",
                       "list_price", "discount", "sales_amount")
@@ -72,10 +75,11 @@ def valid_orders(orders: DataFrame, customers: DataFrame,
                  stores: DataFrame) -> DataFrame:
     """Current order headers with a date, a known customer and a known store.
 
-    The customer check is a left-semi join on customer_id: it shuffles the
-    narrow header rows, not the lines, and AQE's skew handling splits the
-    partitions of very large accounts.  Stores are broadcast after a size
-    check.
+    The customer check is a left-semi join on customer_id over the narrow
+    header rows, not the lines.  The distinct customer ids are broadcast
+    when a count proves them few enough; beyond that bound the join
+    shuffles both sides and AQE's skew handling splits the partitions of
+    very large accounts.  Stores are broadcast after a size check.
     """
     cur = (latest_orders(orders, ["order_date", "customer_id", "store_id"])
            .where(F.col("order_date").isNotNull()
@@ -83,7 +87,8 @@ def valid_orders(orders: DataFrame, customers: DataFrame,
     known_stores = stores.select("store_id").distinct()
     cur = cur.join(checked_broadcast(known_stores), "store_id", "left_semi")
     known_customers = customers.select("customer_id").distinct()
-    return cur.join(known_customers, "customer_id", "left_semi")
+    return cur.join(checked_broadcast(known_customers, CUSTOMER_BROADCAST_MAX),
+                    "customer_id", "left_semi")
 
 
 def sales_fact(orders: DataFrame, items: DataFrame, customers: DataFrame,
