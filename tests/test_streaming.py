@@ -5,6 +5,7 @@ import itertools
 import pandas as pd
 
 from spokewise.streaming.pairs import new_pairs
+from spokewise.operators.incremental import apply_deltas
 from spokewise.streaming.sales import SalesStreamState
 from spokewise.plans import star
 from spokewise.sources.tables import Staging
@@ -45,9 +46,19 @@ def test_replayed_batch_counts_once(spark, tmp_path):
     orders = staging.orders
     state.process(orders.where("order_id <= 8"), 0)
     state.process(orders.where("order_id > 8"), 1)
+    state.process(orders.where("order_id > 8"), 1)      # a replay of the same batch id
     snapshot = sorted(state.daily_store_revenue().collect())
-    import shutil
-    shutil.rmtree(tmp_path / "state" / "journal" / "batch=1" / "_done")
-    state.process(orders.where("order_id > 8"), 1)
-    assert sorted(state.daily_store_revenue().collect()) == snapshot
     assert sorted(state.sales_fact().collect()) == sorted(star.sales_fact(spark, folder).collect())
+    # Deltas of a batch already applied to a row are skipped, so a replay that
+    # got past the journal step adds nothing either.
+    keys = ["day_number", "order_date", "store_id"]
+    measures = ["orders", "revenue", "amounts"]
+    touched = state.store_day.read().where("last_batch = 1 AND orders > 0")
+    delta = touched.select(*keys, *measures)
+    before = {(r["order_date"], r["store_id"]): r["orders"] for r in touched.collect()}
+    assert before
+    apply_deltas(state.store_day, delta, keys, measures, 1)
+    assert sorted(state.daily_store_revenue().collect()) == snapshot
+    apply_deltas(state.store_day, delta, keys, measures, 2)
+    after = {(r["order_date"], r["store_id"]): r["orders"] for r in state.daily_store_revenue().collect()}
+    assert all(after[k] == 2 * n for k, n in before.items())
