@@ -54,7 +54,7 @@ def test_replayed_batch_counts_once(spark, tmp_path):
     keys = ["day_number", "order_date", "store_id"]
     measures = ["orders", "revenue", "amounts"]
     touched = state.store_day.read().where("last_batch = 1 AND orders > 0")
-    delta = touched.select(*keys, *measures)
+    delta = touched.select(*keys, *measures).checkpoint()
     before = {(r["order_date"], r["store_id"]): r["orders"] for r in touched.collect()}
     assert before
     apply_deltas(state.store_day, delta, keys, measures, 1)
