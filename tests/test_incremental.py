@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from spokewise.operators.current import latest_orders
 from spokewise.operators.incremental import KeyedTable, WatermarkedStage, upsert_latest_orders
@@ -52,4 +51,3 @@ def test_utc_month_ignores_session_zone(spark):
     from spokewise.operators.incremental import utc_month
     df = spark.createDataFrame([(dt.datetime(2018, 1, 31, 23, 30),)], "ts timestamp")
     assert str(df.select(utc_month("ts")).first()[0]) == "2018-01-01"
-    _ = F
