@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spokewise.operators.joins import checked_broadcast
-from spokewise.session import join_path
+from spokewise.session import join_path, path_exists
 
 # The per-order function travels to Python workers by value, so workers
 # need only pandas, not this package, on their import path.
@@ -90,6 +90,8 @@ class PairCountStream:
 
     def counts(self) -> DataFrame:
         """Running counts: one row per pair seen in at least one order."""
+        if not path_exists(self.spark, self.deltas):
+            return self.spark.createDataFrame([], f"{PAIR_SCHEMA}, orders long")
         deltas = self.spark.read.parquet(self.deltas)
         return (deltas.groupBy("cat_a", "cat_b").agg(F.sum("orders").cast("long").alias("orders"))
                 .where(F.col("orders") > 0))
