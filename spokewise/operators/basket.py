@@ -238,8 +238,10 @@ def category_suggestions(fact: DataFrame, rules: DataFrame, top: int = 3,
     """
     bought = (fact.where(F.col(item_col).isNotNull())
               .groupBy(customer_col).agg(F.collect_set(item_col).alias("_b")))
+    # Rule numbers must agree everywhere they are used: number once and keep.
+    checkpoint_dir(fact.sparkSession)
     indexed = rules.select("antecedents", "consequents", "confidence").withColumn(
-        "_rule", F.monotonically_increasing_id())
+        "_rule", F.monotonically_increasing_id()).checkpoint(eager=True)
     ante = indexed.select("_rule", F.size("antecedents").alias("_k"),
                           F.explode("antecedents").alias(item_col))
     per_item = bought.select(customer_col, "_b", F.explode("_b").alias(item_col))

@@ -51,6 +51,19 @@ class KeyedTable:
     def _read_ranges(self, ranges: list[int]) -> DataFrame:
         return self._live(self.spark.read.parquet(self.path).where(F.col(RANGE_COL).isin(ranges)))
 
+    def _ranges_of(self, keys: DataFrame) -> list[int]:
+        """Range numbers holding the ``range_key`` values of ``keys``."""
+        return sorted(r[0] for r in self._with_range(keys.select(self.range_key))
+                      .select(RANGE_COL).distinct().collect())
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """Rows whose ``range_key`` appears in ``keys``, reading only the
+        ranges that hold them (partition pruning)."""
+        ranges = self._ranges_of(keys)
+        rows = self._read_ranges(ranges) if ranges else self._read_ranges([-1])
+        key = keys.select(self.range_key).distinct()
+        return rows.drop(RANGE_COL).join(key, self.range_key, "left_semi")
+
     def create(self, df: DataFrame) -> None:
         """Write the table from scratch, replacing any earlier one."""
         self._with_range(df).write.mode("overwrite").partitionBy(RANGE_COL).parquet(self.path)
@@ -66,8 +79,7 @@ class KeyedTable:
         table's columns and no rows).
         """
         checkpoint_dir(self.spark)
-        ranges = sorted(r[0] for r in self._with_range(touched.select(self.range_key))
-                        .select(RANGE_COL).distinct().collect())
+        ranges = self._ranges_of(touched)
         if not ranges:
             return 0
         if self.exists():

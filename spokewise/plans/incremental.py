@@ -50,7 +50,7 @@ class IncrementalSalesFact:
         batch = batch.persist()
         upsert_latest_orders(self.headers, batch)
         changed = batch.select("order_id").distinct()
-        newest = self.headers.read().join(changed, "order_id", "left_semi")
+        newest = self.headers.read_for(changed)
         lines = self._lines_for(newest).checkpoint(eager=True)
         self.fact.replace_rows(changed, lines, ["order_id"])
         batch.unpersist()

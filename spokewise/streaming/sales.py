@@ -74,7 +74,7 @@ class SalesStreamState:
     def _fact_lines_of(self, orders: DataFrame) -> DataFrame:
         if not self.fact.fact.exists():
             return self.spark.createDataFrame([], self.fact.empty_fact_schema())
-        return self.fact.read().join(orders, "order_id", "left_semi")
+        return self.fact.fact.read_for(orders).select(*self.fact.read().columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of order header rows."""
@@ -103,8 +103,7 @@ class SalesStreamState:
         apply_deltas(self.customer_day, cd, cust_keys, MEASURES, batch_id)
 
         touched = cd.select("customer_id").distinct()
-        days = (self.customer_day.read().join(touched, "customer_id", "left_semi")
-                .where(F.col("orders") > 0))
+        days = self.customer_day.read_for(touched).where(F.col("orders") > 0)
         metrics = days.groupBy("customer_id").agg(
             F.max("order_date").alias("last_purchase"),
             F.count(F.lit(1)).alias("frequency"),
