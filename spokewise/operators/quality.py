@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.current import current_customers, current_lines, latest_orders
 from spokewise.operators.joins import join_small
+from spokewise.session import checkpoint_dir
 
 LINE_COLUMNS = ("order_id", "item_id", "product_id", "quantity", "list_price", "discount")
 
@@ -61,7 +62,9 @@ def validate_lines(items: DataFrame, orders: DataFrame, products: DataFrame
               .when(F.col("discount").isNull(), QUARANTINE_REASONS[3])
               .when(F.col("_order_ok").isNull(), QUARANTINE_REASONS[4])
               .when(F.col("_product_ok").isNull(), QUARANTINE_REASONS[5]))
-    checked = checked.select(*LINE_COLUMNS, "_n", reason.alias("reason"))
+    # Clean and quarantined rows both come from this table: validate once.
+    checkpoint_dir(items.sparkSession)
+    checked = checked.select(*LINE_COLUMNS, "_n", reason.alias("reason")).checkpoint(eager=True)
     clean = checked.where(F.col("reason").isNull()).select(*LINE_COLUMNS)
     failed_first = checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
     repeats = replicate(
