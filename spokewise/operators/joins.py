@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The count is an action on the small side only.  Beyond the bound the
-    frame is returned unmarked and the join shuffles both sides (AQE may
-    still switch to a broadcast at run time from measured sizes).
+    The count is an action on the small side only, stopped after
+    ``max_rows + 1`` rows.  ``bound`` may name a plain scan with at least as
+    many rows as ``small`` (e.g. the table a de-duplicated key list comes
+    from); counting it proves the bound without computing ``small``.
+    Beyond the bound the frame is returned unmarked and the join shuffles
+    both sides (AQE may still switch to a broadcast from measured sizes).
     """
-    n = small.limit(max_rows + 1).count()
+    n = (bound if bound is not None else small).limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Join a large frame to one expected to be small, broadcasting only a
     side of proven size."""
-    return big.join(checked_broadcast(small, max_rows), on, how)
+    return big.join(checked_broadcast(small, max_rows, bound), on, how)

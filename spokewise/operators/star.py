@@ -85,9 +85,11 @@ def valid_orders(orders: DataFrame, customers: DataFrame,
            .where(F.col("order_date").isNotNull()
                   & F.col("customer_id").isNotNull()))
     known_stores = stores.select("store_id").distinct()
-    cur = cur.join(checked_broadcast(known_stores), "store_id", "left_semi")
+    cur = cur.join(checked_broadcast(known_stores, bound=stores), "store_id", "left_semi")
     known_customers = customers.select("customer_id").distinct()
-    return cur.join(checked_broadcast(known_customers, CUSTOMER_BROADCAST_MAX),
+    # Distinct ids are never more than customer rows: count the plain scan.
+    return cur.join(checked_broadcast(known_customers, CUSTOMER_BROADCAST_MAX,
+                                      bound=customers.select("customer_id")),
                     "customer_id", "left_semi")
 
 
@@ -109,7 +111,10 @@ def sales_fact(orders: DataFrame, items: DataFrame, customers: DataFrame,
     lookup = dims.select("product_id", "category_name")
     lines = current_lines(items.select("order_id", "item_id", "product_id",
                                        "quantity", "list_price", "discount"))
-    lines = join_small(lines, lookup, "product_id")
+    # Each product matches at most one brand and one category, so the
+    # lookup has no more rows than the catalog scan.
+    lines = join_small(lines, lookup, "product_id",
+                       bound=products.select("product_id") if product_lookup is None else None)
     headers = valid_orders(orders, customers, stores)
     fact = lines.join(headers, "order_id")
     return fact.select(
