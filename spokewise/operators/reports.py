@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.dates import quarter_start, quarters_between, utc_wall_clock
 from spokewise.functions.money import gross_amount
 from spokewise.operators.joins import join_small
+from spokewise.session import checkpoint_dir
 
 ROLLUP_LEVELS = ("year, state, category", "year, state", "year", "all")
 
@@ -33,6 +34,9 @@ def sales_rollup(fact_with_state: DataFrame) -> DataFrame:
                               "category_name", "order_id")
                      .agg(F.sum("sales_amount").alias("revenue"),
                           F.count(F.lit(1)).alias("lines")))
+    # Both levels read this aggregate; keep it so the fact is computed once.
+    checkpoint_dir(fact_with_state.sparkSession)
+    per_order_cat = per_order_cat.checkpoint(eager=True)
     detail = per_order_cat.groupBy("year", "state", "category_name").agg(
         F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"),
         F.count(F.lit(1)).alias("orders"))
@@ -210,6 +214,8 @@ def purchase_gaps(fact: DataFrame) -> DataFrame:
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Active customers per first-purchase quarter cohort and quarter offset."""
     active = fact.select("customer_id", quarter_start("order_date").alias("q")).distinct()
+    checkpoint_dir(fact.sparkSession)
+    active = active.checkpoint(eager=True)
     first = active.groupBy("customer_id").agg(F.min("q").alias("cohort_start"))
     sized = first.groupBy("cohort_start").agg(F.count(F.lit(1)).alias("cohort_size"))
     joined = active.join(first, "customer_id")

@@ -17,6 +17,7 @@ from spokewise.operators.frames import preview
 from spokewise.operators.graph import connected_components, pagerank
 from spokewise.operators.star import (fact_with_brand, fact_with_store_state,
                                       sales_fact_from)
+from spokewise.session import checkpoint_dir
 from spokewise.sources.csv import read_csv
 from spokewise.sources.tables import Staging
 
@@ -99,9 +100,17 @@ def rule_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_based_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to three unbought categories per customer from strong rules."""
-    fact = _fact(spark, folder)
-    return mb.category_suggestions(fact, strong_category_rules(spark, folder))
+    """Up to three unbought categories per customer from strong rules.
+
+    Rules and purchases come from one materialised projection of the fact.
+    """
+    checkpoint_dir(spark)
+    lines = (_fact(spark, folder).select("customer_id", "order_id", "category_name")
+             .checkpoint(eager=True))
+    sets = mb.frequent_itemsets(mb.baskets(lines.select("order_id", "category_name")).persist(),
+                                CATEGORY_SUPPORT)
+    rules = mb.strong_rules(mb.association_rules(sets, CATEGORY_CONFIDENCE, keep_counts=True))
+    return mb.category_suggestions(lines, rules.select(*mb.RULE_COLUMNS))
 
 
 def brand_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
