@@ -16,28 +16,44 @@ from spokewise.session import checkpoint_dir
 CHECKPOINT_EVERY = 5
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id reachable from each
-    vertex when edges are taken as undirected (min-label propagation)."""
+    vertex when edges are taken as undirected.
+
+    Alternates two steps until nothing changes: every vertex hangs its larger
+    neighbours below the smallest id among its neighbours and itself, then
+    does the same with its smaller neighbours and itself.  Long chains fold
+    up, so a component of n vertices takes a number of rounds that grows with
+    log n, not with its diameter.  Ids must be integers.
+    """
     checkpoint_dir(vertices.sparkSession)
-    links = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+
+    def below_smallest(links: DataFrame, larger: bool) -> DataFrame:
+        """``links`` holds (a, b); each a offers its smallest b or itself."""
+        least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        moved = links.join(least, "a")
+        if larger:
+            return moved.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        return (moved.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                .union(least.select("a", F.col("m").alias("b"))))
+
+    def both_ways(links: DataFrame) -> DataFrame:
+        return links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+    links = (edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
              .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = vertices.select("id", F.col("id").alias("component")).checkpoint()
-    for i in range(max_iterations):
-        offered = (links.join(labels.withColumnRenamed("id", "a"), "a")
-                   .groupBy(F.col("b").alias("id"))
-                   .agg(F.min("component").alias("offer")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("component", F.coalesce("offer", "component"))
-                           .alias("component"),
-                           (F.col("offer") < F.col("component")).alias("changed")))
-        updated = updated.checkpoint()
-        if updated.where("changed").limit(1).count() == 0:
-            return updated.select("id", "component")
-        labels = updated.select("id", "component")
-    raise RuntimeError("connected components did not converge")
+    state = None
+    while True:
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == state:
+            break
+        state = seen
+        hung = below_smallest(both_ways(links), larger=True).distinct()
+        links = (below_smallest(hung, larger=False).where(F.col("a") != F.col("b"))
+                 .distinct().checkpoint())
+    roots = links.select(F.col("a").alias("id"), F.col("b").alias("root"))
+    return vertices.select("id").join(roots, "id", "left").select(
+        "id", F.coalesce("root", "id").alias("component"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
