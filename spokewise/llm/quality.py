@@ -120,7 +120,9 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text",
     The sample only sets the order; every document still meets every rule
     until one rejects it.
     """
-    sample = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).limit(sample_rows).persist()
+    # Fetched first: a limit inside a plan would gather this many rows from every partition.
+    rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).limit(sample_rows).collect()
+    sample = docs.sparkSession.createDataFrame(rows, "text string").persist()
     sample.count()
 
     def rate(rule: Rule) -> float:
