@@ -24,7 +24,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     neighbours below the smallest id among its neighbours and itself, then
     does the same with its smaller neighbours and itself.  Long chains fold
     up, so a component of n vertices takes a number of rounds that grows with
-    log n, not with its diameter.  Ids must be integers.
+    log n, not with its diameter.
     """
     checkpoint_dir(vertices.sparkSession)
 
@@ -57,11 +57,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iterations: int = 500) -> DataFrame:
+             tol: float = 1e-9) -> DataFrame:
     """(id, rank): weighted PageRank, ranks summing to 1.
 
     rank(v) = (1-d)/N + d·(Σ_{u→v} rank(u)·w(u,v)/out(u) + Σ_{u dangling} rank(u)/N),
-    iterated until the L1 change falls below ``tol``.  Parallel edges add
+    iterated until the L1 change falls below ``tol``.  Each round shrinks the
+    change by the factor d < 1, so the ranks returned have always converged.  Parallel edges add
     their weights.
     """
     spark = vertices.sparkSession
@@ -77,7 +78,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
              .checkpoint())
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     ranks = ids.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for i in range(max_iterations):
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
+    while True:
         state = ranks.join(has_out, "id", "left")
         dangling = state.where(F.col("has_out").isNull()).agg(
             F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()

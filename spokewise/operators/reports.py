@@ -56,6 +56,25 @@ def sales_rollup(fact_with_state: DataFrame) -> DataFrame:
     return detail.unionByName(upper)
 
 
+def sales_by_staff(fact: DataFrame, staffs: DataFrame) -> DataFrame:
+    """Orders, customers and revenue per quarter and salesperson.
+
+    ``fact`` carries the ``staff_id`` of each order.  Sales without a known
+    salesperson are counted too, without a name.
+    """
+    per_order = fact.groupBy(
+        F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
+        "staff_id", "order_id", "customer_id").agg(F.sum("sales_amount").alias("revenue"))
+    out = per_order.groupBy("year", "quarter", "staff_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").alias("revenue"))
+    names = staffs.select("staff_id", "first_name", "last_name",
+                          F.col("store_id").alias("home_store_id")).dropDuplicates(["staff_id"])
+    return join_small(out, names, "staff_id", "left").select(
+        "year", "quarter", "staff_id", "first_name", "last_name", "home_store_id",
+        "orders", "customers", F.col("revenue").cast("decimal(38,6)").alias("revenue"))
+
+
 def sales_by_quarter_store(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Lines, orders, customers, units and revenue per quarter and store."""
     per_order = fact.groupBy(

@@ -7,6 +7,8 @@ product, brand or category is missing or unknown are dropped silently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def product_dim(products: DataFrame, brands: DataFrame,
 
 
 def valid_orders(orders: DataFrame, customers: DataFrame,
-                 stores: DataFrame) -> DataFrame:
+                 stores: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """Current order headers with a date, a known customer and a known store.
 
     The customer check is a left-semi join on customer_id over the narrow
@@ -81,7 +83,7 @@ def valid_orders(orders: DataFrame, customers: DataFrame,
     shuffles both sides and AQE's skew handling splits the partitions of
     very large accounts.  Stores are broadcast after a size check.
     """
-    cur = (latest_orders(orders, ["order_date", "customer_id", "store_id"])
+    cur = (latest_orders(orders, ["order_date", "customer_id", "store_id", *more])
            .where(F.col("order_date").isNotNull()
                   & F.col("customer_id").isNotNull()))
     known_stores = stores.select("store_id").distinct()
@@ -96,38 +98,43 @@ def valid_orders(orders: DataFrame, customers: DataFrame,
 def sales_fact(orders: DataFrame, items: DataFrame, customers: DataFrame,
                stores: DataFrame, products: DataFrame, brands: DataFrame,
                categories: DataFrame, discount_unit: str = "percent",
-               product_lookup: DataFrame | None = None) -> DataFrame:
+               product_lookup: DataFrame | None = None,
+               header_columns: Sequence[str] = ()) -> DataFrame:
     """One row per valid current order line with its net amount.
 
-    Plan: copies of lines collapse map-side before the lines shuffle; the
-    product lookup (id → category) is broadcast after a size check, so the
+    Plan: the lines are hashed by order_id once, which serves both the removal
+    of copies and the join to the headers; the product lookup (id → category) is broadcast after a size check, so the
     largest table meets the catalog without a shuffle; headers are reduced
     to their latest version and checked against customers and stores as
     narrow rows before they meet the lines in a sort-merge join on
-    order_id, whose skewed partitions AQE splits.
+    order_id.  ``header_columns`` adds further columns of the order.
     """
     dims = product_lookup if product_lookup is not None else product_dim(
         products, brands, categories)
     lookup = dims.select("product_id", "category_name")
     lines = current_lines(items.select("order_id", "item_id", "product_id",
-                                       "quantity", "list_price", "discount"))
+                                       "quantity", "list_price", "discount"),
+                          prepartition=True)
     # Each product matches at most one brand and one category, so the
     # lookup has no more rows than the catalog scan.
     lines = join_small(lines, lookup, "product_id",
                        bound=products.select("product_id") if product_lookup is None else None)
-    headers = valid_orders(orders, customers, stores)
+    headers = valid_orders(orders, customers, stores, header_columns)
     fact = lines.join(headers, "order_id")
     return fact.select(
         "order_id", "item_id", "order_date", "customer_id", "product_id",
         "store_id", "category_name", "quantity", "list_price", "discount",
-        sales_amount(discount_unit=discount_unit).alias("sales_amount"))
+        sales_amount(discount_unit=discount_unit).alias("sales_amount"),
+        *header_columns)
 
 
-def sales_fact_from(staging, discount_unit: str = "percent") -> DataFrame:
+def sales_fact_from(staging, discount_unit: str = "percent",
+                    header_columns: Sequence[str] = ()) -> DataFrame:
     """``sales_fact`` over a :class:`~spokewise.sources.tables.Staging`."""
     return sales_fact(staging.orders, staging.items, staging.customers,
                       staging.stores, staging.products, staging.brands,
-                      staging.categories, discount_unit=discount_unit)
+                      staging.categories, discount_unit=discount_unit,
+                      header_columns=header_columns)
 
 
 def fact_with_store_state(fact: DataFrame, stores: DataFrame) -> DataFrame:

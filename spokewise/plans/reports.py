@@ -26,6 +26,12 @@ def sales_by_quarter_store(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_by_quarter_store(_fact(spark, folder), Staging(spark, folder).stores)
 
 
+def sales_by_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly orders, customers and revenue per salesperson."""
+    s = Staging(spark, folder)
+    return reports.sales_by_staff(sales_fact_from(s, header_columns=["staff_id"]), s.table("sales_staffs"))
+
+
 def sales_by_month_category(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, units and orders per category."""
     return reports.sales_by_month_category(_fact(spark, folder))

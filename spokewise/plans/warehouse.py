@@ -24,10 +24,12 @@ REFRESH_SCHEMA = T.StructType([T.StructField("stage", T.StringType(), False),
 
 #: Sample query a caller might send to the source database.
 ORDERS_BY_STATUS_SQL = """
-SELECT o.order_status, count(*) AS order_versions,
-       count(DISTINCT o.order_id) AS orders, count(DISTINCT i.product_id) AS products
-FROM sales.orders o LEFT JOIN sales.order_items i ON o.order_id = i.order_id
-GROUP BY o.order_status
+SELECT o.order_status, o.order_versions, o.orders, coalesce(p.products, 0) AS products
+FROM (SELECT order_status, count(*) AS order_versions, count(DISTINCT order_id) AS orders
+      FROM sales.orders GROUP BY order_status) o
+LEFT JOIN (SELECT h.order_status, count(DISTINCT i.product_id) AS products
+           FROM sales.orders h JOIN sales.order_items i ON h.order_id = i.order_id
+           GROUP BY h.order_status) p ON o.order_status = p.order_status
 """
 
 
@@ -92,6 +94,12 @@ def export_warehouse_csv(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def export_stored_tables(spark: SparkSession, namespace: str, out_dir: str) -> DataFrame:
+    """Export every stored table of ``namespace`` as it is to
+    ``<out_dir>/<table>.csv``; report the rows written."""
+    return spark.createDataFrame(csv.export_csv(read_namespace(spark, namespace), out_dir), REPORT_SCHEMA)
+
+
 def refresh(source, root: str, namespace: str = "olap") -> list[tuple[str, str, int]]:
     """Quarterly full refresh under ``root``: staging, dimensions, facts,
     export, each stage only after the previous one succeeded.
@@ -145,13 +153,12 @@ def stage_source_tables(spark: SparkSession, folder: str,
 def scan_source_table(spark: SparkSession, folder: str,
                       partitioning: catalog.RangePartitioning | None = None) -> DataFrame:
     """sales.order_items read in parallel ranges of order_id; every row once."""
-    partitioning = partitioning or catalog.RangePartitioning("order_id", 0, 1_000_000, 8)
     return catalog.FolderSource(spark, folder).read_table("sales", "order_items", partitioning)
 
 
 def source_query(spark: SparkSession, folder: str, sql: str = ORDERS_BY_STATUS_SQL) -> DataFrame:
     """A caller's SQL run against the source tables, named schema.table."""
-    return catalog.FolderSource(spark, folder).query(sql, work_dir(spark, "source"))
+    return catalog.FolderSource(spark, folder).query(sql)
 
 
 def csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -161,11 +168,15 @@ def csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None)
                           join_path(out_dir, "sales_customers.csv"))
 
 
-def stage_csv_folder(spark: SparkSession, csv_dir: str, staging_dir: str) -> DataFrame:
+def stage_csv_folder(spark: SparkSession, csv_dir: str, staging_dir: str,
+                     multi_line: bool = False) -> DataFrame:
     """Stage every ``*.csv`` of a folder (header, inferred types) as
-    ``<staging_dir>/<stem>.parquet``; report rows staged per table."""
+    ``<staging_dir>/<stem>.parquet``; report rows staged per table.
+
+    ``multi_line`` accepts line breaks in quoted values, at the price of one
+    task per file."""
     rows = []
-    for stem, df in sorted(csv.read_csv_folder(spark, csv_dir, multi_line=True).items()):
+    for stem, df in sorted(csv.read_csv_folder(spark, csv_dir, multi_line=multi_line).items()):
         wh_rows = _write_counted(df, join_path(staging_dir, f"{stem}.parquet"))
         rows.append((stem, wh_rows))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -176,10 +187,10 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def csv_folder_summary(spark: SparkSession, csv_dir: str) -> DataFrame:
+def csv_folder_summary(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> DataFrame:
     """(table_name, row_count, column_count) of every ``*.csv`` entry."""
     rows = [(stem, df.count(), len(df.columns))
-            for stem, df in sorted(csv.read_csv_folder(spark, csv_dir, multi_line=True).items())]
+            for stem, df in sorted(csv.read_csv_folder(spark, csv_dir, multi_line=multi_line).items())]
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False),
                            T.StructField("column_count", T.IntegerType(), False)])

@@ -11,7 +11,10 @@ air-gapped runs with the same code path.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,30 +108,30 @@ class FolderSource:
 
     def read_table(self, schema: str, table: str,
                    partitioning: RangePartitioning | None = None) -> DataFrame:
-        """The whole table; with ``partitioning`` the rows are range
-        partitioned on the column into that many partitions (Parquet
-        splits are already read in parallel, so this only shapes output)."""
-        df = self.spark.read.parquet(self._path(schema, table))
-        if partitioning is not None:
-            df = df.repartitionByRange(partitioning.num_partitions, F.col(partitioning.column))
-        return df
+        """The whole table.  Spark splits Parquet files among its tasks itself,
+        so ``partitioning``, which a database needs, has no effect here."""
+        return self.spark.read.parquet(self._path(schema, table))
 
-    def query(self, sql: str, database_dir: str | None = None) -> DataFrame:
+    def query(self, sql: str) -> DataFrame:
         """Run ``sql`` naming tables as ``schema.table``.
 
-        Every present base table is registered as an external table of a
-        namespace named after its schema (no data is copied); namespaces
-        are created at ``database_dir`` if they do not exist.
+        The names are bound to private views for the length of the call, so
+        catalog tables of the same names are neither read nor changed.
         """
+        private = f"source_{uuid.uuid4().hex}"
+        views = {}
         for schema, table in base_tables(self).collect():
-            if "." in schema or "." in table or not self.has_table(schema, table):
-                continue
-            loc = f" LOCATION '{join_path(database_dir, schema + '.db')}'" if database_dir else ""
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{schema}`{loc}")
-            self.spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
-            self.spark.sql(f"CREATE TABLE `{schema}`.`{table}` USING parquet "
-                           f"LOCATION '{self._path(schema, table)}'")
-        return self.spark.sql(sql)
+            if self.has_table(schema, table):
+                views[f"{schema}.{table}"] = view = f"{private}_{staged_name_of(schema, table)}"
+                self.read_table(schema, table).createOrReplaceTempView(view)
+        names = "|".join(re.escape(name) for name in sorted(views, key=len, reverse=True))
+        try:
+            # Quoted text is matched first and left as it is.
+            return self.spark.sql(re.sub(rf"'(?:[^'\\]|\\.)*'|(?<![\w.])(?:{names})(?![\w.])",
+                                         lambda m: views.get(m[0], m[0]), sql))
+        finally:
+            for view in views.values():
+                self.spark.catalog.dropTempView(view)
 
 
 def base_tables(source) -> DataFrame:
@@ -151,12 +154,15 @@ def staged_table_names(source) -> DataFrame:
                     (F.col("_n") > 1).alias("collides")))
 
 
-def stage_tables(source, staging_dir: str) -> DataFrame:
+def stage_tables(source, staging_dir: str,
+                 partitioning: Mapping[str, RangePartitioning] | None = None) -> DataFrame:
     """Snapshot every base table into ``<staging_dir>/<staged>.parquet``.
 
     Colliding staged names are refused before anything is written, and
     none of the tables sharing a name is staged.  Each table replaces its
-    old copy; its rows are counted from the written files' metadata.  The
+    old copy; its rows are counted from the written files' metadata.
+    ``partitioning`` names, by ``schema.table``, the ranges in which large
+    database tables are read in parallel.  The
     first failed load raises, so a run never continues on a mix of old and
     new staging; rerunning rewrites the same tables.  Returns one manifest row per base table.
     """
@@ -176,7 +182,7 @@ def stage_tables(source, staging_dir: str) -> DataFrame:
             continue
         try:
             target = join_path(staging_dir, f"{name}.parquet")
-            source.read_table(schema, table).write.mode("overwrite").parquet(target)
+            source.read_table(schema, table, (partitioning or {}).get(src)).write.mode("overwrite").parquet(target)
             rows.append((src, name, "staged", spark.read.parquet(target).count()))
         except Exception as exc:
             raise RuntimeError(f"staging {src} failed; later tables were not loaded") from exc

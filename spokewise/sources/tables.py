@@ -10,7 +10,7 @@ from spokewise.session import join_path
 
 #: Staged tables of the store chain's operational database.
 STAGED_TABLES = ("sales_orders", "sales_order_items", "sales_customers",
-                 "sales_stores", "production_products", "production_brands",
+                 "sales_stores", "sales_staffs", "production_products", "production_brands",
                  "production_categories")
 
 SOURCE_CATALOG = "source_catalog"

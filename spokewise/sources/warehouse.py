@@ -1,17 +1,20 @@
 """Warehouse namespaces: stored tables replaced by each build.
 
-A namespace is a catalog database whose tables are Parquet files under its
-location.  Replacing a table overwrites it (``saveAsTable`` in overwrite
-mode); this is not atomic, so a failed build is recovered by running it
-again, which writes the same tables.
+Each build of a table is written to a new folder; only when it is complete
+does the catalog entry move to it.  A build that stops at any point leaves
+the table as it was, and running it again never meets old files.  Folders of
+earlier versions stay until the store's retention rules remove them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.session import join_path
+
 
 @dataclass
 class Warehouse:
@@ -33,9 +36,25 @@ class Warehouse:
     def replace(self, name: str, df: DataFrame) -> int:
         """Store ``df`` as ``name``, replacing earlier contents; returns the
         rows written, read from the stored files' metadata."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
+        root = self.location or self.spark.catalog.getDatabase(self.namespace).locationUri
+        path = join_path(root, name, f"version-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        self._point(name, path)
         return self.spark.table(self.qualified(name)).count()
 
+    def _point(self, name: str, path: str) -> None:
+        """Make the table ``name`` read the files under ``path``."""
+        catalog, table = self.spark.catalog, self.qualified(name)
+        if catalog.tableExists(table):
+            if self.table(name).schema == self.spark.read.parquet(path).schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+                catalog.refreshTable(table)
+                return
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} has other columns and owns its files; drop it first")
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 

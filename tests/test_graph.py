@@ -45,3 +45,12 @@ def test_components_match(spark):
     got = {r["id"]: r["component"] for r in connected_components(v, e).collect()}
     assert got == {"n0": "n0", "n1": "n0", "n2": "n0", "n3": "n3", "n4": "n4", "n5": "n4",
                    "n6": "n6", "n7": "n6", "n8": "n6"}
+
+
+def test_long_chain_is_one_component(spark):
+    n = 1500
+    v = spark.range(n)
+    e = spark.range(1, n).selectExpr("id AS src", "id - 1 AS dst")
+    got = connected_components(v, e)
+    assert got.count() == n
+    assert [r[0] for r in got.select("component").distinct().collect()] == [0]

@@ -65,10 +65,70 @@ def test_refresh_twice_is_identical(spark, tmp_path):
     assert sorted(exported.collect()) == snap
 
 
-def test_jdbc_partitioned_read_options(spark):
-    src = catalog.JdbcSource(spark, "jdbc:sqlserver://db.example.com", {"user": "reader"})
-    part = catalog.RangePartitioning("order_id", 0, 1000, 4)
-    assert part.num_partitions == 4 and src.url.startswith("jdbc:")
+class RecordingSource:
+    """Stands for a database: serves a made-up table and records how it is read."""
+
+    def __init__(self, spark):
+        self.spark, self.reads = spark, {}
+
+    def catalog(self):
+        return self.spark.createDataFrame(
+            [("sales", "orders", "BASE TABLE"), ("sales", "stores", "BASE TABLE")],
+            "table_schema string, table_name string, table_type string")
+
+    def has_table(self, schema, table):
+        return True
+
+    def read_table(self, schema, table, partitioning=None):
+        self.reads[f"{schema}.{table}"] = partitioning
+        return self.spark.range(5)
+
+
+def test_large_tables_are_staged_in_key_ranges(spark, scratch):
+    source = RecordingSource(spark)
+    ranges = catalog.RangePartitioning("order_id", 0, 1000, 4)
+    report = catalog.stage_tables(source, scratch, {"sales.orders": ranges}).collect()
+    assert source.reads == {"sales.orders": ranges, "sales.stores": None}
+    assert [r["row_count"] for r in report] == [5, 5]
+
+
+def test_source_query_leaves_catalog_tables_alone(spark, sf0001, scratch):
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS sales LOCATION '{scratch}'")
+    spark.range(3).write.saveAsTable("sales.orders")
+    got = {r["order_status"]: r["order_versions"] for r in warehouse.source_query(spark, sf0001).collect()}
+    want = spark.read.parquet(f"{sf0001}/sales_orders.parquet").groupBy("order_status").count().collect()
+    assert got == {r["order_status"]: r["count"] for r in want}
+    assert spark.table("sales.orders").count() == 3
+    quoted = catalog.FolderSource(spark, sf0001).query("SELECT 'sales.stores' AS name, count(*) AS n FROM sales.stores")
+    assert quoted.first()["name"] == "sales.stores"
+    spark.sql("DROP TABLE sales.orders")
+
+
+def test_stored_tables_survive_leftovers_and_new_roots(spark, scratch):
+    first = Warehouse(spark, "store_a", f"{scratch}/one")
+    first.replace("t", spark.range(3))
+    # Files of a build that stopped before its table was switched.
+    spark.range(9).write.parquet(f"{scratch}/one/t/version-stopped")
+    assert first.table("t").count() == 3
+    # Another catalog over the same folder, as a new process has.
+    again = Warehouse(spark, "store_b", f"{scratch}/one")
+    assert again.replace("t", spark.range(4)) == 4 and first.table("t").count() == 3
+    # The folder given last is used, also for a namespace that exists.
+    moved = Warehouse(spark, "store_a", f"{scratch}/two")
+    moved.replace("t", spark.range(5))
+    assert moved.table("t").count() == 5 and "/two/t/" in moved.table("t").inputFiles()[0]
+    moved.replace("t", spark.range(2).selectExpr("id", "id AS other"))
+    assert moved.table("t").columns == ["id", "other"]
+
+
+def test_export_of_stored_tables(spark, scratch):
+    store = Warehouse(spark, "store_c", f"{scratch}/c")
+    store.replace("people", spark.createDataFrame([(1, " Łucja "), (2, None)], "id long, name string"))
+    store.replace("nobody", spark.createDataFrame([], "id long"))
+    report = warehouse.export_stored_tables(spark, "store_c", f"{scratch}/out").collect()
+    assert sorted(map(tuple, report)) == [("nobody", 0), ("people", 2)]
+    back = csv.read_csv(spark, f"{scratch}/out/people.csv", schema=store.table("people").schema)
+    assert sorted(map(tuple, back.collect())) == [(1, " Łucja "), (2, None)]
 
 
 @pytest.mark.parametrize("schema,table,expected", [("sales", "orders", "sales_orders"),
