@@ -49,12 +49,11 @@ def train_dictionary(docs: DataFrame, encoder: Encoder, width: int, text_col: st
                      sample_rows: int = 400, size: int = 65_536) -> bytes:
     """A zstandard dictionary for id arrays like those of ``docs``.
 
-    Learns from ``sample_rows`` documents, picked by a hash of their text; a
-    sample too small to learn from gives an empty dictionary.  Only the
-    compression ratio depends on it.
+    Learns from ``sample_rows`` documents at most; a sample too small to learn
+    from gives an empty dictionary.  Only the compression ratio depends on it.
     """
     sample = (docs.select(F.col(text_col).alias("text")).where("text is not null")
-              .orderBy(F.xxhash64("text")).limit(sample_rows).collect())
+              .limit(sample_rows).collect())
     arrays = [narrow(ids, width) for ids in encoder.encode([r["text"] for r in sample])]
     if len(arrays) < 8 or sum(map(len, arrays)) < 10 * size:
         return b""

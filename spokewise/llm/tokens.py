@@ -10,9 +10,9 @@ whole texts and gives the same ids.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Unicode white space, and Latin letters.
@@ -21,8 +21,30 @@ _LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 #: A word ends before white space, and also where a comma, full stop or
 #: exclamation mark follows a letter.
 _WORD = re.compile(f"[{_SPACE}]*[{_LETTER}]++(?=[.,!])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Characters of text whose new words go to the tokenizer together.
-_AT_ONCE = 2_000_000
+#: How byte-level vocabularies spell a byte: printable Latin-1 characters stand
+#: for themselves, the others follow from code point 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLED = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+class _Known(dict):
+    """Ids of the words met so far, as bytes; asks the tokenizer for new ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        if word[0] == "\n" and word[1:].isalpha():
+            self[word] = found = self["\n"] + self[word[1:]]
+            return found
+        if word.removeprefix(" ").isalpha():  # the tokenizer would not split it first
+            spelled = word.encode().decode("latin-1").translate(_SPELLED)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
 
 class Encoder:
@@ -33,31 +55,13 @@ class Encoder:
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._max_words = max_words
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self._known, self._max_words = _Known(tokenizer), max_words
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text as bytes, in order; a null text has none."""
-        group: list[list[str]] = []
-        size = 0
         for text in texts:
-            group.append(_WORD.findall(text or ""))
-            size += len(text or "")
-            if size >= _AT_ONCE:
-                yield from self._encode(group)
-                group, size = [], 0
-        yield from self._encode(group)
-
-    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self._known) > self._max_words:
-            self._known.clear()
-        found = [list(map(self._known.get, words)) for words in texts]
-        new = {w for words, ids in zip(texts, found) if None in ids
-               for w, i in zip(words, ids) if i is None}
-        if new := list(new):
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        for words, ids in zip(texts, found):
-            yield b"".join(map(self._known.__getitem__, words) if None in ids else ids)
+            if len(self._known) > self._max_words:
+                self._known.clear()
+            yield b"".join(map(self._known.__getitem__, _WORD.findall(text or "")))
