@@ -34,6 +34,8 @@ svg iframe object canvas dialog menu""".split())
 #: Elements within a block; all others end the block before them.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label
 mark q s samp small span strike strong sub sup time tt u var wbr""".split())
+#: Elements without text of their own, which do not end a block.
+UNSEEN = frozenset("script style template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in classes, ids and roles of what surrounds an article.
 AROUND = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
@@ -66,7 +68,8 @@ class Blocks(HTMLParser):
             if tag == "br" and not self._skipping:
                 self._text.append(" ")
             return
-        self._end_block()
+        if tag not in UNSEEN:
+            self._end_block()
         if tag in VOID:
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
@@ -89,7 +92,8 @@ class Blocks(HTMLParser):
         if tag in INLINE:
             self._in_link = self._in_link and tag != "a"
             return
-        self._end_block()
+        if tag not in UNSEEN:
+            self._end_block()
         at = next((k for k in range(len(self._open) - 1, -1, -1) if self._open[k][0] == tag), None)
         if at is not None and (at + 1 >= self._skipping):
             closed = sum(name is not None for _, name in self._open[at:])

@@ -122,7 +122,9 @@ def plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
                 found.append((parts, times))
                 for n in parts:
                     left[n] -= times
-    return found + _best_fit(left)
+    # With few pieces per length, rounding can cost more than the patterns save.
+    return min(found + _best_fit(left), _best_fit(histogram.astype(np.int64)),
+               key=lambda groups: sum(times for _, times in groups))
 
 
 def _best_fit(left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
