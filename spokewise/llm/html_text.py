@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHARES = 32
 #: Elements that can hold an article; their paths are voted on.
 CONTAINERS = frozenset("body article main section div td center".split())
 #: Elements whose content is never part of the article.
@@ -176,6 +177,9 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                .groupBy("host", "path").agg(F.sum("votes").alias("votes")).where("votes > 0")
                .groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best"))
                .select("host", F.col("best.path").alias("winner")))
+    # A host may hold a third of all pages: its pages meet the winner in SHARES tasks.
+    winners = winners.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    pages = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
     kinds = dict(pages.dtypes)
-    return (pages.join(winners, "host", "left").select("page_id", "url", "html", "winner")
+    return (pages.join(winners, ["host", "share"], "left").select("page_id", "url", "html", "winner")
             .mapInArrow(read, f"page_id {kinds['page_id']}, url string, text string"))
