@@ -1,19 +1,27 @@
 """Groups of near-duplicate documents, by a chosen-path similarity join.
 
 Each document is the set of its word shingles.  In every tree, documents
-branch by their minwise tokens (the smallest shingle hashes under random
-permutations): those that agree on the first tokens share a node.  Two sets
-of similarity J agree on a token with probability J, so similar documents
-tend to stay together and others part.  Nodes of few documents are compared
-exhaustively.  Larger ones branch on, and besides, all their members are
-compared with the node's pivot: the member that shares the most large nodes,
-which is the one closest to all others.  Independent trees raise the share
-of pairs that meet: at J = 0.8, ten trees with three tokens in their first
-level miss less than one pair in a thousand.
+branch by their minwise tokens: the smallest shingle hashes under random
+permutations that belong to the node they are in.  Those that agree on all
+tokens of a step share the next node.  Two sets of similarity J agree on a
+token with probability J, so similar documents tend to stay together and
+others part.
+
+In every node, all members are compared with a pivot first.  What is then
+not connected with the node's largest group are its strays.  A node with few
+strays is finished by comparing each of them with all members outside of its
+own group; the cost grows with the node's size, not with its square.  A node
+with many strays branches on, into two children for each member, which keeps
+the share of similar pairs that meet about constant: with ten trees and three
+tokens a step, one pair in a thousand of J = 0.8 is missed after the first
+step, and about one in fifty after two more.  Nodes that are still open at
+the last level are finished in the same way, however many strays they have.
 
 Documents with equal sets are one vertex from the start, however many they
-are.  Every candidate is confirmed on the two full shingle sets, pairs that
-are already connected excepted, and groups are connected components.
+are.  Pairs whose tokens differ far more than similar sets' do are left out
+(fewer than one similar pair in a thousand); all others are confirmed on the
+two full shingle sets, pairs that are already connected excepted.  Groups are
+connected components.
 
 Odd input: a null or blank text has no shingles and is a group of its own;
 rows that repeat an id form one document; a null id is passed through with a
@@ -22,6 +30,7 @@ null group and kept; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,53 +43,89 @@ from spokewise.llm.shingles import mix, shingle_set
 from spokewise.operators.graph import connected_components
 from spokewise.session import join_path, work_dir
 
-TREES, LEVELS, TOKENS = 10, 4, 3
-#: Nodes of up to this many documents are compared exhaustively.
-SMALL_NODE = 16
+TREES, TOKENS, BRANCHES, LEVELS = 10, 3, 2, 8
+#: Nodes with up to this many strays are finished, others branch on.
+FEW_STRAYS = 16
+#: Bits kept of each token of the first step, and tokens in one 64-bit print.
+PRINT_BITS, PRINT_TOKENS = 4, 15
 
-_FACTORS = mix(np.arange(TREES * LEVELS * TOKENS, dtype=np.uint64), 1) | np.uint64(1)
+_ROOTS = np.arange(TREES, dtype=np.uint64)
 
 
-def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hash of the set under each random permutation."""
-    best = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        part = mix(shingles[at:at + 4096], 2)
-        best = np.minimum(best, np.multiply.outer(_FACTORS, part).min(axis=1))
-    return best
+def step(shingles: np.ndarray, nodes: np.ndarray, branches: int) -> tuple[np.ndarray, np.ndarray]:
+    """The children that the set chooses in each of ``nodes``, and its minwise tokens there."""
+    children = mix(np.add.outer(nodes * np.uint64(31), np.arange(branches, dtype=np.uint64)).ravel(), 1)
+    factors = mix(np.add.outer(children, np.arange(TOKENS, dtype=np.uint64)).ravel(), 2) | np.uint64(1)
+    tokens = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 1024):
+        part = mix(shingles[at:at + 1024], 3)
+        tokens = np.minimum(tokens, np.multiply.outer(factors, part).min(axis=1))
+    tokens = mix(tokens, 4)
+    places = np.array([1, 3, 5], np.uint64)
+    return mix(children + (tokens.reshape(-1, TOKENS) * places).sum(axis=1), 5), tokens
 
 
-def paths(shingles: np.ndarray) -> np.ndarray:
-    """The node of the set at each level of each tree, as 64-bit names."""
-    tokens = mix(minwise_tokens(shingles), 3).reshape(TREES, LEVELS, TOKENS)
-    steps = (tokens * np.array([1, 3, 5], np.uint64)).sum(axis=2)
-    names, node = np.empty((TREES, LEVELS), np.uint64), np.arange(TREES, dtype=np.uint64)
-    for level in range(LEVELS):
-        node = names[:, level] = mix(node * np.uint64(31) + steps[:, level], 4 + level)
-    return names.ravel().view(np.int64)
+def prints(tokens: np.ndarray) -> np.ndarray:
+    """A few bits of each token, packed into 64-bit integers."""
+    bits = (tokens & np.uint64(2 ** PRINT_BITS - 1)).reshape(-1, PRINT_TOKENS)
+    places = np.arange(PRINT_TOKENS, dtype=np.uint64) * np.uint64(PRINT_BITS)
+    return (bits << places).sum(axis=1, dtype=np.uint64)
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, same, nodes): ``same`` is equal for equal sets."""
+    """(doc_id, n_shingles, same, nodes, print): ``same`` is equal for equal sets."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, same, nodes = [], [], []
+            sizes, same, nodes, marks = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 same.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                nodes.append(paths(shingles) if len(shingles) else None)
+                chosen, tokens = step(shingles, _ROOTS, 1) if len(shingles) else (None, None)
+                nodes.append(None if chosen is None else chosen.view(np.int64))
+                marks.append(None if tokens is None else prints(tokens).view(np.int64))
+            longs = pa.list_(pa.int64())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
-                                   pa.array(nodes, pa.list_(pa.int64()))],
-                                  names=["doc_id", "n_shingles", "same", "nodes"])
+                                   pa.array(nodes, longs), pa.array(marks, longs)],
+                                  names=["doc_id", "n_shingles", "same", "nodes", "print"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, same binary, nodes array<long>")
+        sketch, "doc_id long, n_shingles long, same binary, nodes array<long>, print array<long>")
+
+
+def _branch(open_nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(id, node): the children that the members (id, node) of open nodes choose."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, nodes, text in zip(*(column.to_pylist() for column in batch.columns)):
+                chosen, _ = step(shingle_set(text, words), np.array(nodes, np.int64).view(np.uint64), BRANCHES)
+                yield pa.record_batch([pa.array(np.full(len(chosen), doc, np.int64)),
+                                       pa.array(chosen.view(np.int64))], names=["id", "node"])
+
+    return (open_nodes.groupBy("id").agg(F.collect_list("node").alias("nodes"))
+            .join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .select("id", "nodes", "text").mapInArrow(choose, "id long, node long"))
+
+
+def _plausible(percent: int):
+    """Whether the sets of the columns n, print and n_2, print_2 may be similar enough.
+
+    Their sizes must allow it, and no more tokens may differ than four
+    standard deviations above what is expected at the least similarity.
+    """
+    tokens, apart = TREES * TOKENS, (1 - percent / 100) * (1 - 2 ** -PRINT_BITS)
+    most = math.ceil(tokens * apart + 4 * math.sqrt(tokens * apart * (1 - apart)))
+    ones = sum(1 << PRINT_BITS * k for k in range(PRINT_TOKENS))
 
+    def differ(k: int):
+        x = F.get("print", F.lit(k)).bitwiseXOR(F.get("print_2", F.lit(k)))
+        any_bit = x
+        for shift in range(1, PRINT_BITS):
+            any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(x, shift))
+        return F.bit_count(any_bit.bitwiseAND(F.lit(ones)))
 
-def _close_in_size(a: str, b: str, percent: int):
-    """Sets whose sizes differ more than this can't be similar enough."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    return ((100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
+            & (sum(differ(k) for k in range(tokens // PRINT_TOKENS)) <= most))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -122,47 +167,60 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(_sketches(docs, words), "sketches")
     sets = stored(sketches.where("same is not null and doc_id is not null").groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("nodes").alias("nodes")), "sets")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("nodes").alias("nodes"),
+        F.first("print").alias("print")), "sets")
+    facts = sets.select("id", "n", "print")
+
+    def shared(chosen: DataFrame, name: str) -> DataFrame:
+        """Members of the nodes that at least two documents share."""
+        sizes = chosen.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        return stored(chosen.join(sizes, "node"), name)
+
+    members = shared(sets.select("id", F.explode("nodes").alias("node")), "level-0")
+    vertices = members.select("id").distinct()
+    texts = stored(docs.join(vertices.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+                   .dropDuplicates(["doc_id"]), "texts")
+    links = spark.createDataFrame([], "src long, dst long")
+    parts = vertices.withColumn("component", F.col("id"))
+
+    def connect(pairs: DataFrame, name: str) -> None:
+        """Add the similar ones of ``pairs`` to the links, and renew the groups."""
+        nonlocal links, parts
+        pairs = stored(pairs.select(F.least("id", "id_2").alias("src"), F.greatest("id", "id_2").alias("dst"))
+                       .distinct(), f"{name}-pairs")
+        if not pairs.isEmpty():
+            links = links.unionByName(stored(confirm(pairs, texts, words, percent), f"{name}-links"))
+            parts = stored(connected_components(vertices, links), f"{name}-groups")
 
-    # Branch level by level; only members of large nodes go on.
-    active = sets.select("id", "n", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "nodes")
-    levels = []
     for level in range(LEVELS):
-        at = active.select("id", "n", "tree", F.get("nodes", F.col("tree") * LEVELS + level).alias("node"))
-        shared = at.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        levels.append(stored(at.join(shared, "node"), f"level-{level}"))
-        large = levels[-1].where(F.col("size") > SMALL_NODE).select("id", "n", "tree")
-        if large.isEmpty():
+        # The pivot is the member that shares the most large nodes: the one closest to all others.
+        crowd = members.groupBy("id").agg(F.sum(F.when(F.col("size") > FEW_STRAYS, 1).otherwise(0)).alias("large"))
+        rated = members.join(crowd, "id").groupBy("node").agg(
+            F.max(F.struct("large", (-F.col("id")).alias("first")))["first"].alias("first"))
+        pivots = (rated.select("node", (-F.col("first")).alias("id")).join(facts, "id").join(parts, "id")
+                  .select("node", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "print", "component")]))
+        here = members.join(facts, "id")
+        connect(here.join(parts, "id").join(pivots, "node").where("component != component_2")
+                .where(_plausible(percent)), f"pivots-{level}")
+
+        here = here.join(parts, "id")
+        groups = here.groupBy("node", "component").agg(F.count(F.lit(1)).alias("in_group"))
+        nodes = stored(groups.groupBy("node").agg(
+            F.max(F.struct("in_group", "component")).alias("main"), F.sum("in_group").alias("size"))
+            .select("node", F.col("main.component").alias("main"),
+                    (F.col("size") - F.col("main.in_group")).alias("strays")).where("strays > 0"), f"nodes-{level}")
+        last = level == LEVELS - 1
+        here = here.drop("size").join(nodes, "node")
+        ready = here if last else here.where(F.col("strays") <= FEW_STRAYS)
+        strays = (ready.where("component != main")
+                  .select("node", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "print", "component")]))
+        connect(ready.join(strays, "node").where("component != component_2 and (component = main or id < id_2)")
+                .where(_plausible(percent)), f"strays-{level}")
+        open_nodes = nodes.where(F.col("strays") > FEW_STRAYS).select("node")
+        if last or open_nodes.isEmpty():
             break
-        active = large.join(sets.select("id", "nodes"), "id")
-    members = levels[0]
-    for more in levels[1:]:
-        members = members.unionByName(more)
-
-    shared = members.where(F.col("size") > SMALL_NODE).groupBy("id").agg(F.count(F.lit(1)).alias("large"))
-    rated = members.join(shared, "id", "left").withColumn("large", F.coalesce("large", F.lit(0)))
-    pivots = rated.groupBy("node").agg(F.max(F.struct("large", (-F.col("id")).alias("first"), "n")).alias("p")).select(
-        "node", (-F.col("p.first")).alias("pivot"), F.col("p.n").alias("pivot_n"))
-    pairs = (members.join(pivots, "node").where(F.col("id") != F.col("pivot"))
-             .where(_close_in_size("n", "pivot_n", percent))
-             .select(F.col("pivot").alias("src"), F.col("id").alias("dst")).distinct())
-    pairs = stored(pairs, "pivot-pairs")
-    met = members.select(F.col("id").alias("doc_id")).distinct()
-    texts = stored(docs.join(met, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    links = stored(confirm(pairs, texts, words, percent), "pivot-links")
-    vertices = met.withColumnRenamed("doc_id", "id")
-    parts = stored(connected_components(vertices, links), "parts")
-
-    # Small nodes: every pair that is not connected yet.
-    small = (members.where(F.col("size") <= SMALL_NODE).select("node", "id", "n")
-             .join(parts, "id"))
-    other = small.select("node", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")])
-    rest = stored(small.join(other, "node").where("id < id_2 and component != component_2")
-                  .where(_close_in_size("n", "n_2", percent))
-                  .select(F.col("id").alias("src"), F.col("id_2").alias("dst")).distinct(), "small-pairs")
-    if not rest.isEmpty():
-        more = stored(confirm(rest, texts, words, percent), "small-links")
-        parts = stored(connected_components(vertices, links.unionByName(more)), "all-parts")
+        members = shared(_branch(members.select("id", "node").join(open_nodes, "node"), texts, words),
+                         f"level-{level + 1}")
 
     groups = (sets.join(parts, "id", "left")
               .select("same", F.coalesce("component", "id").alias("component")))

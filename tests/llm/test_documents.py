@@ -147,6 +147,34 @@ def test_large_group_of_near_copies(spark):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_links_between_members_of_a_large_node(spark):
+    """Made-up copies around one text, and pairs of which only one half is similar to it."""
+    words = [f"{w}{k}" for k in range(8) for w in PROSE.split()]
+    copies = [(k, " ".join([*words[:k], "new", *words[k + 1:]])) for k in range(40)]
+    for k in range(12):
+        near = [f"part{k}-{i}" if i < 50 else w for i, w in enumerate(words)]
+        far = [f"more{k}-{i}" if i >= len(words) - 50 else w for i, w in enumerate(near)]
+        copies += [(100 + k, " ".join(near)), (200 + k, " ".join(far))]
+    sets = {k: shingles(v, 5) for k, v in copies}
+    alike = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert alike(0, 100) >= 0.8 and alike(100, 200) >= 0.8 and alike(0, 200) < 0.8
+    found = near_duplicates.group(spark.createDataFrame(copies, "doc_id long, text string"), words=5)
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
+def test_crowded_nodes_branch_on(spark):
+    """Made-up texts that share three fifths of their shingles, each with one near copy."""
+    shared = " ".join(f"{w}{k}" for k in range(3) for w in PROSE.split())
+    rows = []
+    for k in range(150):
+        own = [f"own{k}-{i}" for i in range(50)]
+        rows += [(k, f"{shared} {' '.join(own)}"), (1000 + k, f"{shared} {' '.join([*own[:-9], 'x'])}")]
+    found = near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string"), words=5)
+    groups = {r["doc_id"]: r["component_id"] for r in found.collect()}
+    assert all(groups[k] == k for k in range(150))
+    assert sum(groups[1000 + k] == k for k in range(150)) >= 147
+
+
 def test_decontamination(spark, docs, empty):
     part = " ".join(PROSE.split()[10:30])
     items = spark.createDataFrame([(1, part), (2, part + " something else entirely that is in no document at all"),
