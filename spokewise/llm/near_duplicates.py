@@ -36,7 +36,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.shingles import mix, shingle_set
@@ -44,8 +44,9 @@ from spokewise.operators.graph import connected_components
 from spokewise.session import join_path, work_dir
 
 TREES, TOKENS, BRANCHES, LEVELS = 10, 3, 2, 8
-#: Nodes with up to this many strays are finished, others branch on.
-FEW_STRAYS = 16
+#: Nodes with up to this many strays are finished, others branch on.  Most
+#: pairs of strays are left out by their prints, at a fraction of a microsecond.
+FEW_STRAYS = 64
 #: Bits kept of each token of the first step, and tokens in one 64-bit print.
 PRINT_BITS, PRINT_TOKENS = 4, 15
 
@@ -169,58 +170,58 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
     sets = stored(sketches.where("same is not null and doc_id is not null").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("nodes").alias("nodes"),
         F.first("print").alias("print")), "sets")
-    facts = sets.select("id", "n", "print")
+    facts = ("id", "n", "print")
 
     def shared(chosen: DataFrame, name: str) -> DataFrame:
         """Members of the nodes that at least two documents share."""
         sizes = chosen.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         return stored(chosen.join(sizes, "node"), name)
 
-    members = shared(sets.select("id", F.explode("nodes").alias("node")), "level-0")
+    members = shared(sets.select(*facts, F.explode("nodes").alias("node")), "level-0")
     vertices = members.select("id").distinct()
     texts = stored(docs.join(vertices.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
     links = spark.createDataFrame([], "src long, dst long")
-    parts = vertices.withColumn("component", F.col("id"))
+    parts = None
 
-    def connect(pairs: DataFrame, name: str) -> None:
-        """Add the similar ones of ``pairs`` to the links, and renew the groups."""
-        nonlocal links, parts
-        pairs = stored(pairs.select(F.least("id", "id_2").alias("src"), F.greatest("id", "id_2").alias("dst"))
-                       .distinct(), f"{name}-pairs")
-        if not pairs.isEmpty():
-            links = links.unionByName(stored(confirm(pairs, texts, words, percent), f"{name}-links"))
-            parts = stored(connected_components(vertices, links), f"{name}-groups")
+    def in_groups(rows: DataFrame) -> DataFrame:
+        """``rows`` with the group that each id is known to be in so far."""
+        return rows.withColumn("component", F.col("id")) if parts is None else rows.join(parts, "id")
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs.where(_plausible(percent)).select(
+            F.least("id", "id_2").alias("src"), F.greatest("id", "id_2").alias("dst")).distinct(), f"{name}-pairs")
+        return stored(confirm(pairs, texts, words, percent), f"{name}-links")
 
     for level in range(LEVELS):
         # The pivot is the member that shares the most large nodes: the one closest to all others.
-        crowd = members.groupBy("id").agg(F.sum(F.when(F.col("size") > FEW_STRAYS, 1).otherwise(0)).alias("large"))
-        rated = members.join(crowd, "id").groupBy("node").agg(
-            F.max(F.struct("large", (-F.col("id")).alias("first")))["first"].alias("first"))
-        pivots = (rated.select("node", (-F.col("first")).alias("id")).join(facts, "id").join(parts, "id")
-                  .select("node", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "print", "component")]))
-        here = members.join(facts, "id")
-        connect(here.join(parts, "id").join(pivots, "node").where("component != component_2")
-                .where(_plausible(percent)), f"pivots-{level}")
-
-        here = here.join(parts, "id")
+        crowded = F.when(F.col("size") > FEW_STRAYS, 1).otherwise(0)
+        here = in_groups(members).withColumn("large", F.sum(crowded).over(Window.partitionBy("id")))
+        pivots = here.groupBy("node").agg(F.max(F.struct(
+            "large", (-F.col("id")).alias("first"), "n", "print", "component")).alias("p")).select(
+            "node", (-F.col("p.first")).alias("id_2"), *[F.col(f"p.{c}").alias(f"{c}_2") for c in ("n", "print", "component")])
+        links = links.unionByName(similar(
+            here.join(pivots, "node").where("component != component_2"), f"pivots-{level}"))
+        parts = stored(connected_components(vertices, links), f"groups-{level}")
+
+        here = in_groups(members)
         groups = here.groupBy("node", "component").agg(F.count(F.lit(1)).alias("in_group"))
         nodes = stored(groups.groupBy("node").agg(
-            F.max(F.struct("in_group", "component")).alias("main"), F.sum("in_group").alias("size"))
+            F.max(F.struct("in_group", "component")).alias("main"), F.sum("in_group").alias("all"))
             .select("node", F.col("main.component").alias("main"),
-                    (F.col("size") - F.col("main.in_group")).alias("strays")).where("strays > 0"), f"nodes-{level}")
-        last = level == LEVELS - 1
-        here = here.drop("size").join(nodes, "node")
-        ready = here if last else here.where(F.col("strays") <= FEW_STRAYS)
+                    (F.col("all") - F.col("main.in_group")).alias("strays")).where("strays > 0"), f"nodes-{level}")
+        ready = here.join(nodes if level == LEVELS - 1 else nodes.where(F.col("strays") <= FEW_STRAYS), "node")
         strays = (ready.where("component != main")
-                  .select("node", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "print", "component")]))
-        connect(ready.join(strays, "node").where("component != component_2 and (component = main or id < id_2)")
-                .where(_plausible(percent)), f"strays-{level}")
+                  .select("node", *[F.col(c).alias(f"{c}_2") for c in (*facts, "component")]))
+        links = links.unionByName(similar(
+            ready.join(strays, "node").where("component != component_2 and (component = main or id < id_2)"),
+            f"strays-{level}"))
         open_nodes = nodes.where(F.col("strays") > FEW_STRAYS).select("node")
-        if last or open_nodes.isEmpty():
+        if level == LEVELS - 1 or open_nodes.isEmpty():
             break
-        members = shared(_branch(members.select("id", "node").join(open_nodes, "node"), texts, words),
-                         f"level-{level + 1}")
+        children = _branch(members.select("id", "node").join(open_nodes, "node"), texts, words)
+        members = shared(children.join(sets.select(*facts), "id"), f"level-{level + 1}")
+    parts = stored(connected_components(vertices, links), "groups")
 
     groups = (sets.join(parts, "id", "left")
               .select("same", F.coalesce("component", "id").alias("component")))
