@@ -7,21 +7,25 @@ tokens of a step share the next node.  Two sets of similarity J agree on a
 token with probability J, so similar documents tend to stay together and
 others part.
 
-In every node, all members are compared with a pivot first.  What is then
-not connected with the node's largest group are its strays.  A node with few
-strays is finished by comparing each of them with all members outside of its
-own group; the cost grows with the node's size, not with its square.  A node
-with many strays branches on, into two children for each member, which keeps
-the share of similar pairs that meet about constant: with ten trees and three
-tokens a step, one pair in a thousand of J = 0.8 is missed after the first
-step, and about one in fifty after two more.  Nodes that are still open at
-the last level are finished in the same way, however many strays they have.
+In every node, all members are compared with up to 64 pivots first, so small
+nodes are compared exhaustively.  What is then not connected with the node's
+largest group are its strays.  A node with few strays is finished by comparing
+each of them with all members outside of its own group; the cost grows with
+the node's size, not with its square.  A node with many strays branches on,
+into two children for each member, which keeps the share of similar pairs that
+meet about constant: with ten trees and three tokens a step, one pair in a
+thousand of J = 0.8 is missed after the first step, and about one in fifty
+after two more.  Nodes that are still open at the last level are finished in
+the same way, however many strays they have.
 
 Documents with equal sets are one vertex from the start, however many they
-are.  Pairs whose tokens differ far more than similar sets' do are left out
-(fewer than one similar pair in a thousand); all others are confirmed on the
-two full shingle sets, pairs that are already connected excepted.  Groups are
-connected components.
+are.  A print of each set, one bit of 512 more minwise hashes, tells which
+pairs differ far more than similar sets do; these are left out (about one pair
+in a thousand of J = 0.8, fewer of closer ones).  Of its pivots, each document
+is confirmed against the first that is probably similar and the closest one;
+of the pairs with strays, all that are not yet connected are confirmed.
+Confirming compares the two full shingle sets.  Groups are connected
+components.
 
 Odd input: a null or blank text has no shingles and is a group of its own;
 rows that repeat an id form one document; a null id is passed through with a
@@ -36,7 +40,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.shingles import mix, shingle_set
@@ -44,33 +48,38 @@ from spokewise.operators.graph import connected_components
 from spokewise.session import join_path, work_dir
 
 TREES, TOKENS, BRANCHES, LEVELS = 10, 3, 2, 8
+#: Members of a node that all others are compared with first.
+PIVOTS = 64
 #: Nodes with up to this many strays are finished, others branch on.  Most
 #: pairs of strays are left out by their prints, at a fraction of a microsecond.
-FEW_STRAYS = 64
-#: Bits kept of each token of the first step, and tokens in one 64-bit print.
-PRINT_BITS, PRINT_TOKENS = 4, 15
+FEW_STRAYS = 1024
+#: Minwise hashes in a print, which keeps one bit of each.
+PRINT_HASHES = 512
 
 _ROOTS = np.arange(TREES, dtype=np.uint64)
+_PRINT_FACTORS = mix(np.arange(PRINT_HASHES, dtype=np.uint64), 6) | np.uint64(1)
 
 
-def step(shingles: np.ndarray, nodes: np.ndarray, branches: int) -> tuple[np.ndarray, np.ndarray]:
-    """The children that the set chooses in each of ``nodes``, and its minwise tokens there."""
+def minwise(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest hash of the set under the permutation of each odd factor."""
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 512):
+        part = mix(shingles[at:at + 512], 3)
+        least = np.minimum(least, np.multiply.outer(factors, part).min(axis=1))
+    return mix(least, 4)
+
+
+def step(shingles: np.ndarray, nodes: np.ndarray, branches: int) -> np.ndarray:
+    """The children that the set chooses in each of ``nodes``."""
     children = mix(np.add.outer(nodes * np.uint64(31), np.arange(branches, dtype=np.uint64)).ravel(), 1)
     factors = mix(np.add.outer(children, np.arange(TOKENS, dtype=np.uint64)).ravel(), 2) | np.uint64(1)
-    tokens = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 1024):
-        part = mix(shingles[at:at + 1024], 3)
-        tokens = np.minimum(tokens, np.multiply.outer(factors, part).min(axis=1))
-    tokens = mix(tokens, 4)
     places = np.array([1, 3, 5], np.uint64)
-    return mix(children + (tokens.reshape(-1, TOKENS) * places).sum(axis=1), 5), tokens
+    return mix(children + (minwise(shingles, factors).reshape(-1, TOKENS) * places).sum(axis=1), 5)
 
 
-def prints(tokens: np.ndarray) -> np.ndarray:
-    """A few bits of each token, packed into 64-bit integers."""
-    bits = (tokens & np.uint64(2 ** PRINT_BITS - 1)).reshape(-1, PRINT_TOKENS)
-    places = np.arange(PRINT_TOKENS, dtype=np.uint64) * np.uint64(PRINT_BITS)
-    return (bits << places).sum(axis=1, dtype=np.uint64)
+def fingerprint(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of the print's hashes, packed into 64-bit integers."""
+    return np.packbits((minwise(shingles, _PRINT_FACTORS) & np.uint64(1)).astype(bool)).view(np.int64)
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -82,9 +91,8 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 same.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                chosen, tokens = step(shingles, _ROOTS, 1) if len(shingles) else (None, None)
-                nodes.append(None if chosen is None else chosen.view(np.int64))
-                marks.append(None if tokens is None else prints(tokens).view(np.int64))
+                nodes.append(step(shingles, _ROOTS, 1).view(np.int64) if len(shingles) else None)
+                marks.append(fingerprint(shingles) if len(shingles) else None)
             longs = pa.list_(pa.int64())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
                                    pa.array(nodes, longs), pa.array(marks, longs)],
@@ -99,7 +107,7 @@ def _branch(open_nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, nodes, text in zip(*(column.to_pylist() for column in batch.columns)):
-                chosen, _ = step(shingle_set(text, words), np.array(nodes, np.int64).view(np.uint64), BRANCHES)
+                chosen = step(shingle_set(text, words), np.array(nodes, np.int64).view(np.uint64), BRANCHES)
                 yield pa.record_batch([pa.array(np.full(len(chosen), doc, np.int64)),
                                        pa.array(chosen.view(np.int64))], names=["id", "node"])
 
@@ -108,25 +116,23 @@ def _branch(open_nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
             .select("id", "nodes", "text").mapInArrow(choose, "id long, node long"))
 
 
-def _plausible(percent: int):
-    """Whether the sets of the columns n, print and n_2, print_2 may be similar enough.
+def _differing():
+    """How many bits of the prints in columns print and print_2 differ."""
+    bits = [F.bit_count(F.get("print", F.lit(k)).bitwiseXOR(F.get("print_2", F.lit(k))))
+            for k in range(PRINT_HASHES // 64)]
+    return sum(bits[1:], bits[0])
 
-    Their sizes must allow it, and no more tokens may differ than four
-    standard deviations above what is expected at the least similarity.
-    """
-    tokens, apart = TREES * TOKENS, (1 - percent / 100) * (1 - 2 ** -PRINT_BITS)
-    most = math.ceil(tokens * apart + 4 * math.sqrt(tokens * apart * (1 - apart)))
-    ones = sum(1 << PRINT_BITS * k for k in range(PRINT_TOKENS))
 
-    def differ(k: int):
-        x = F.get("print", F.lit(k)).bitwiseXOR(F.get("print_2", F.lit(k)))
-        any_bit = x
-        for shift in range(1, PRINT_BITS):
-            any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(x, shift))
-        return F.bit_count(any_bit.bitwiseAND(F.lit(ones)))
+def _expected(percent: int, deviations: int) -> int:
+    """Differing bits expected at a similarity of ``percent``, plus standard deviations."""
+    apart = (1 - percent / 100) / 2
+    return math.ceil(PRINT_HASHES * apart + deviations * math.sqrt(PRINT_HASHES * apart * (1 - apart)))
 
-    return ((100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
-            & (sum(differ(k) for k in range(tokens // PRINT_TOKENS)) <= most))
+
+def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes n, n_2 and prints allow the similarity, with ``differing``."""
+    return (pairs.where(100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
+            .withColumn("differing", _differing()).where(F.col("differing") <= _expected(percent, 3)))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -189,19 +195,21 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
         return rows.withColumn("component", F.col("id")) if parts is None else rows.join(parts, "id")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(pairs.where(_plausible(percent)).select(
+        pairs = stored(pairs.select(
             F.least("id", "id_2").alias("src"), F.greatest("id", "id_2").alias("dst")).distinct(), f"{name}-pairs")
         return stored(confirm(pairs, texts, words, percent), f"{name}-links")
 
     for level in range(LEVELS):
-        # The pivot is the member that shares the most large nodes: the one closest to all others.
-        crowded = F.when(F.col("size") > FEW_STRAYS, 1).otherwise(0)
-        here = in_groups(members).withColumn("large", F.sum(crowded).over(Window.partitionBy("id")))
-        pivots = here.groupBy("node").agg(F.max(F.struct(
-            "large", (-F.col("id")).alias("first"), "n", "print", "component")).alias("p")).select(
-            "node", (-F.col("p.first")).alias("id_2"), *[F.col(f"p.{c}").alias(f"{c}_2") for c in ("n", "print", "component")])
+        here = in_groups(members)
+        pivots = (here.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)))
+                  .agg(F.min(F.struct(*facts, "component")).alias("p"))
+                  .select("node", *[F.col(f"p.{c}").alias(f"{c}_2") for c in (*facts, "component")]))
+        near = _plausible(here.join(pivots, "node").where("component != component_2"), percent)
+        unlikely = F.col("differing") > _expected(percent, 0)
+        best = near.groupBy("id").agg(F.min(F.struct(unlikely, "id_2")).alias("first"),
+                                      F.min(F.struct("differing", "id_2")).alias("closest"))
         links = links.unionByName(similar(
-            here.join(pivots, "node").where("component != component_2"), f"pivots-{level}"))
+            best.select("id", F.explode(F.array("first.id_2", "closest.id_2")).alias("id_2")), f"pivots-{level}"))
         parts = stored(connected_components(vertices, links), f"groups-{level}")
 
         here = in_groups(members)
@@ -213,9 +221,9 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
         ready = here.join(nodes if level == LEVELS - 1 else nodes.where(F.col("strays") <= FEW_STRAYS), "node")
         strays = (ready.where("component != main")
                   .select("node", *[F.col(c).alias(f"{c}_2") for c in (*facts, "component")]))
-        links = links.unionByName(similar(
+        links = links.unionByName(similar(_plausible(
             ready.join(strays, "node").where("component != component_2 and (component = main or id < id_2)"),
-            f"strays-{level}"))
+            percent), f"strays-{level}"))
         open_nodes = nodes.where(F.col("strays") > FEW_STRAYS).select("node")
         if level == LEVELS - 1 or open_nodes.isEmpty():
             break
