@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_wall_clock
 from spokewise.operators.current import latest_orders
-from spokewise.session import checkpoint_dir, join_path, path_exists
+from spokewise.session import checkpoint_dir, join_path, list_dir, path_exists
 
 RANGE_COL = "key_range"
 DEFAULT_RANGE_SIZE = 100_000
@@ -157,33 +157,38 @@ def upsert_rows(table: KeyedTable, changes: DataFrame, key: Sequence[str]) -> in
 
 class WatermarkedStage:
     """Staged order headers kept current by merging rows changed since the
-    last load.  The watermark — the greatest updated_at staged — is stored
-    beside the table and written after each merge, so a stopped run resumes
-    from it; rows at or below it are never taken again, and re-merging rows
-    already staged changes nothing."""
+    last load.  The watermark, the greatest updated_at staged, is stored beside
+    the table after each merge: one small folder per mark, named for its value,
+    which counts once Spark has marked it complete.  A run stopped at any point
+    resumes from the last complete mark; rows at or below it are never taken
+    again, and re-merging rows already staged changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str, range_size: int = DEFAULT_RANGE_SIZE):
         self.spark = spark
         self.table = KeyedTable(spark, join_path(path, "orders"), "order_id", range_size)
         self.mark_path = join_path(path, "_watermark")
 
-    def watermark(self):
-        """Greatest staged updated_at (a timestamp) or None before the first load."""
-        if not path_exists(self.spark, self.mark_path):
-            return None
-        row = self.spark.read.json(self.mark_path).first()
-        return None if row is None else row["updated_at_micros"]
+    def watermark(self) -> int | None:
+        """Greatest staged updated_at in microseconds, None before the first load."""
+        marks = [int(name) for name, is_folder in list_dir(self.spark, self.mark_path) if is_folder]
+        for mark in sorted(marks, reverse=True):
+            if path_exists(self.spark, join_path(self.mark_path, str(mark), "_SUCCESS")):
+                return mark
+        return None
 
     def _store_mark(self, micros: int) -> None:
-        self.spark.createDataFrame([(micros,)], "updated_at_micros long") \
-            .coalesce(1).write.mode("overwrite").json(self.mark_path)
+        (self.spark.createDataFrame([(micros,)], "updated_at_micros long").coalesce(1)
+         .write.mode("overwrite").json(join_path(self.mark_path, str(micros))))
+
+    def above_watermark(self, arrived: DataFrame) -> DataFrame:
+        """The arrived rows that no earlier run has taken."""
+        mark = self.watermark()
+        return arrived if mark is None else arrived.where(
+            F.col("updated_at") > F.timestamp_micros(F.lit(mark)))
 
     def run(self, arrived: DataFrame) -> int:
         """Merge the arrived rows above the watermark; returns rows taken."""
-        mark = self.watermark()
-        rows = arrived if mark is None else arrived.where(
-            F.unix_micros("updated_at") > F.lit(mark))
-        rows = rows.persist()
+        rows = self.above_watermark(arrived).persist()
         stats = rows.agg(F.count(F.lit(1)).alias("n"),
                          F.max(F.unix_micros("updated_at")).alias("m")).first()
         if stats["n"] == 0:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from spokewise.operators.current import latest_orders
 from spokewise.operators.incremental import KeyedTable, WatermarkedStage, upsert_latest_orders
@@ -47,7 +48,34 @@ def test_watermark_resumes(spark, tmp_path):
         tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
 
+def test_unfinished_watermark_is_ignored(spark, tmp_path):
+    stage = WatermarkedStage(spark, str(tmp_path / "s"), range_size=2)
+    first = orders(spark, [(1, 10, 0), (2, 20, 1)])
+    stage.run(first)
+    mark = stage.watermark()
+    (tmp_path / "s" / "_watermark" / str(mark + 10 ** 12)).mkdir()   # a write that stopped half-way
+    assert stage.watermark() == mark
+    assert stage.run(first.unionByName(orders(spark, [(3, 30, 5)]))) == 1
+
+
+def test_only_new_rows_are_read(spark, tmp_path):
+    """The watermark reaches the Parquet scan as a filter on the change time."""
+    stage = WatermarkedStage(spark, str(tmp_path / "s"), range_size=2)
+    stage.run(orders(spark, [(1, 10, 0)]))
+    orders(spark, [(1, 10, 0), (2, 20, 3)]).write.parquet(str(tmp_path / "landed"))
+    new = stage.above_watermark(spark.read.parquet(str(tmp_path / "landed")))
+    assert "GreaterThan(updated_at" in new._jdf.queryExecution().toString()
+    assert [r["order_id"] for r in new.collect()] == [2]
+
+
 def test_utc_month_ignores_session_zone(spark):
     from spokewise.operators.incremental import utc_month
-    df = spark.createDataFrame([(dt.datetime(2018, 1, 31, 23, 30),)], "ts timestamp")
-    assert str(df.select(utc_month("ts")).first()[0]) == "2018-01-01"
+    late = dt.datetime(2018, 1, 31, 23, 30, tzinfo=dt.timezone.utc)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("Asia/Tokyo", "America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            df = spark.range(1).select(F.timestamp_seconds(F.lit(int(late.timestamp()))).alias("ts"))
+            assert str(df.select(utc_month("ts")).first()[0]) == "2018-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
