@@ -57,7 +57,7 @@ FEW_STRAYS = 1024
 PRINT_HASHES = 512
 
 _ROOTS = np.arange(TREES, dtype=np.uint64)
-_PRINT_FACTORS = mix(np.arange(PRINT_HASHES, dtype=np.uint64), 6) | np.uint64(1)
+_PRINT_FACTORS = (mix(np.arange(PRINT_HASHES, dtype=np.uint64), 6) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def minwise(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -78,8 +78,15 @@ def step(shingles: np.ndarray, nodes: np.ndarray, branches: int) -> np.ndarray:
 
 
 def fingerprint(shingles: np.ndarray) -> np.ndarray:
-    """One bit of each of the print's hashes, packed into 64-bit integers."""
-    return np.packbits((minwise(shingles, _PRINT_FACTORS) & np.uint64(1)).astype(bool)).view(np.int64)
+    """One bit of each of the print's hashes, packed into 64-bit integers.
+
+    These hashes only estimate, so 32 bits are enough, and faster.
+    """
+    least = np.full(PRINT_HASHES, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(shingles), 512):
+        part = (mix(shingles[at:at + 512], 3) >> np.uint64(32)).astype(np.uint32)
+        least = np.minimum(least, np.multiply.outer(part, _PRINT_FACTORS).min(axis=0))
+    return np.packbits((mix(least.astype(np.uint64), 4) & np.uint64(1)).astype(bool)).view(np.int64)
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
