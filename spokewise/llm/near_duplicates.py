@@ -1,22 +1,21 @@
 """Groups of near-duplicate documents, by a chosen-path similarity join.
 
-Each document is the set of its word shingles.  In every tree, documents
-branch by their minwise tokens: the smallest shingle hashes under random
-permutations that belong to the node they are in.  Those that agree on all
-tokens of a step share the next node.  Two sets of similarity J agree on a
-token with probability J, so similar documents tend to stay together and
-others part.
+Each document is the set of its word shingles.  In every tree, documents are
+parted by their minwise tokens: the smallest shingle hashes under random
+permutations that belong to the tree.  Those that agree on all tokens share a
+node.  Two sets of similarity J agree on a token with probability J, so similar
+documents tend to stay together and others part.
 
 In every node, all members are compared with up to 64 pivots first, so small
 nodes are compared exhaustively.  What is then not connected with the node's
 largest group are its strays.  A node with few strays is finished by comparing
 each of them with all members outside of its own group; the cost grows with
-the node's size, not with its square.  A node with many strays branches on,
-into two children for each member, which keeps the share of similar pairs that
-meet about constant: with ten trees and three tokens a step, one pair in a
-thousand of J = 0.8 is missed after the first step, and about one in fifty
-after two more.  Nodes that are still open at the last level are finished in
-the same way, however many strays they have.
+the node's size, not with its square.  The members of nodes with many strays go
+on to the next level, where new trees part them by more tokens.  The more tokens,
+the more trees a level has, so that of the pairs that are just similar enough
+at most one in a thousand never meets, however many levels there are.  Nodes
+that are still crowded at the last level are finished in the same way, however
+many strays they have.
 
 Documents with equal sets are one vertex from the start, however many they
 are.  A print of each set, one bit of 512 more minwise hashes, tells which
@@ -34,6 +33,7 @@ null group and kept; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -47,50 +47,71 @@ from spokewise.llm.shingles import mix, shingle_set
 from spokewise.operators.graph import connected_components
 from spokewise.session import join_path, work_dir
 
-TREES, TOKENS, BRANCHES, LEVELS = 10, 3, 2, 8
+#: Tokens that each level adds to the paths of its trees.
+TOKENS = 3
+#: Share of the pairs at the least similarity that may never meet, all levels together.
+MISSED = 0.001
+#: A level that would need more trees than this is left out; the one before it is the last.
+MOST_TREES = 1000
 #: Members of a node that all others are compared with first.
 PIVOTS = 64
-#: Nodes with up to this many strays are finished, others branch on.  Most
+#: Nodes with up to this many strays are finished, members of others go on.  Most
 #: pairs of strays are left out by their prints, at a fraction of a microsecond.
 FEW_STRAYS = 1024
 #: Minwise hashes in a print, which keeps one bit of each.
 PRINT_HASHES = 512
 
-_ROOTS = np.arange(TREES, dtype=np.uint64)
-_PRINT_FACTORS = (mix(np.arange(PRINT_HASHES, dtype=np.uint64), 6) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+def odd_factors(seeds: np.ndarray, seed: int) -> np.ndarray:
+    """An odd 32-bit factor for each of ``seeds``."""
+    return (mix(seeds, seed) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+_PRINT_FACTORS = odd_factors(np.arange(PRINT_HASHES, dtype=np.uint64), 6)
 
 
 def minwise(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The smallest hash of the set under the permutation of each odd factor."""
-    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    """The smallest 32-bit hash of the set under the permutation of each odd factor."""
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(shingles), 512):
-        part = mix(shingles[at:at + 512], 3)
-        least = np.minimum(least, np.multiply.outer(factors, part).min(axis=1))
-    return mix(least, 4)
+        part = (mix(shingles[at:at + 512], 3) >> np.uint64(32)).astype(np.uint32)
+        least = np.minimum(least, np.multiply.outer(part, factors).min(axis=0))
+    return mix(least.astype(np.uint64), 4)
 
 
-def step(shingles: np.ndarray, nodes: np.ndarray, branches: int) -> np.ndarray:
-    """The children that the set chooses in each of ``nodes``."""
-    children = mix(np.add.outer(nodes * np.uint64(31), np.arange(branches, dtype=np.uint64)).ravel(), 1)
-    factors = mix(np.add.outer(children, np.arange(TOKENS, dtype=np.uint64)).ravel(), 2) | np.uint64(1)
-    places = np.array([1, 3, 5], np.uint64)
-    return mix(children + (minwise(shingles, factors).reshape(-1, TOKENS) * places).sum(axis=1), 5)
+def tree_count(level: int, percent: int) -> int:
+    """Trees that ``level`` needs for pairs with a similarity of ``percent`` hundredths.
 
+    The first level may miss four fifths of ``MISSED`` and each other level a
+    fifth of what the one before it may, which adds up to ``MISSED``.
+    """
+    together = (min(percent, 99) / 100) ** (TOKENS * (level + 1))
+    return math.ceil(math.log(MISSED * 0.8 * 0.2 ** level) / math.log1p(-together))
 
-def fingerprint(shingles: np.ndarray) -> np.ndarray:
-    """One bit of each of the print's hashes, packed into 64-bit integers.
 
-    These hashes only estimate, so 32 bits are enough, and faster.
-    """
-    least = np.full(PRINT_HASHES, np.iinfo(np.uint32).max, np.uint32)
-    for at in range(0, len(shingles), 512):
-        part = (mix(shingles[at:at + 512], 3) >> np.uint64(32)).astype(np.uint32)
-        least = np.minimum(least, np.multiply.outer(part, _PRINT_FACTORS).min(axis=0))
-    return np.packbits((mix(least.astype(np.uint64), 4) & np.uint64(1)).astype(bool)).view(np.int64)
+def plant(level: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The trees of ``level``: their roots, and the factors for the tokens of each in turn."""
+    roots = mix(np.arange(tree_count(level, percent), dtype=np.uint64) + np.uint64(level << 32), 1)
+    return roots, odd_factors(np.add.outer(roots, np.arange(TOKENS * (level + 1), dtype=np.uint64)).ravel(), 2)
+
+
+def nodes_of(tokens: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The node in each tree of ``roots`` of the set with these minwise ``tokens``."""
+    tokens = tokens.reshape(len(roots), -1)
+    places = np.arange(tokens.shape[1], dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return mix(roots + (tokens * places).sum(axis=1), 5).view(np.int64)
+
 
+def fingerprint(hashes: np.ndarray) -> np.ndarray:
+    """One bit of each of the print's minwise hashes, packed into 64-bit integers."""
+    return np.packbits((hashes & np.uint64(1)).astype(bool)).view(np.int64)
 
-def _sketches(docs: DataFrame, words: int) -> DataFrame:
+
+def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, n_shingles, same, nodes, print): ``same`` is equal for equal sets."""
+    roots, factors = plant(0, percent)
+    factors = np.concatenate([factors, _PRINT_FACTORS])
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, same, nodes, marks = [], [], [], []
@@ -98,8 +119,9 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
                 same.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                nodes.append(step(shingles, _ROOTS, 1).view(np.int64) if len(shingles) else None)
-                marks.append(fingerprint(shingles) if len(shingles) else None)
+                least = minwise(shingles, factors) if len(shingles) else None
+                nodes.append(None if least is None else nodes_of(least[:-PRINT_HASHES], roots))
+                marks.append(None if least is None else fingerprint(least[-PRINT_HASHES:]))
             longs = pa.list_(pa.int64())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
                                    pa.array(nodes, longs), pa.array(marks, longs)],
@@ -109,18 +131,19 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, same binary, nodes array<long>, print array<long>")
 
 
-def _branch(open_nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(id, node): the children that the members (id, node) of open nodes choose."""
+def _next_nodes(ids: DataFrame, texts: DataFrame, words: int, level: int, percent: int) -> DataFrame:
+    """(id, node): the nodes of the documents ``ids`` in the trees of ``level``."""
+    roots, factors = plant(level, percent)
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, nodes, text in zip(*(column.to_pylist() for column in batch.columns)):
-                chosen = step(shingle_set(text, words), np.array(nodes, np.int64).view(np.uint64), BRANCHES)
+            for doc, text in zip(*(column.to_pylist() for column in batch.columns)):
+                chosen = nodes_of(minwise(shingle_set(text, words), factors), roots)
                 yield pa.record_batch([pa.array(np.full(len(chosen), doc, np.int64)),
-                                       pa.array(chosen.view(np.int64))], names=["id", "node"])
+                                       pa.array(chosen)], names=["id", "node"])
 
-    return (open_nodes.groupBy("id").agg(F.collect_list("node").alias("nodes"))
-            .join(texts.withColumnRenamed("doc_id", "id"), "id")
-            .select("id", "nodes", "text").mapInArrow(choose, "id long, node long"))
+    return (ids.join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .select("id", "text").mapInArrow(choose, "id long, node long"))
 
 
 def _differing():
@@ -164,12 +187,13 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
 
 def group(docs: DataFrame, words: int = 5, percent: int = 80,
-          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+          id_col: str = "doc_id", text_col: str = "text", few_strays: int = FEW_STRAYS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of each row of ``docs``.
 
     Documents are linked when their sets of ``words``-word shingles have a
     Jaccard similarity of at least ``percent`` hundredths.  ``component_id`` is
     the smallest id of the linked group, and only that document is ``kept``.
+    Nodes with more than ``few_strays`` strays are crowded.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
@@ -179,7 +203,7 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
         return spark.read.schema(frame.schema).parquet(join_path(folder, name))
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(docs, words), "sketches")
+    sketches = stored(_sketches(docs, words, percent), "sketches")
     sets = stored(sketches.where("same is not null and doc_id is not null").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("nodes").alias("nodes"),
         F.first("print").alias("print")), "sets")
@@ -206,7 +230,8 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
             F.least("id", "id_2").alias("src"), F.greatest("id", "id_2").alias("dst")).distinct(), f"{name}-pairs")
         return stored(confirm(pairs, texts, words, percent), f"{name}-links")
 
-    for level in range(LEVELS):
+    for level in itertools.count():
+        last = tree_count(level + 1, percent) > MOST_TREES
         here = in_groups(members)
         pivots = (here.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)))
                   .agg(F.min(F.struct(*facts, "component")).alias("p"))
@@ -225,17 +250,18 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
             F.max(F.struct("in_group", "component")).alias("main"), F.sum("in_group").alias("all"))
             .select("node", F.col("main.component").alias("main"),
                     (F.col("all") - F.col("main.in_group")).alias("strays")).where("strays > 0"), f"nodes-{level}")
-        ready = here.join(nodes if level == LEVELS - 1 else nodes.where(F.col("strays") <= FEW_STRAYS), "node")
+        ready = here.join(nodes if last else nodes.where(F.col("strays") <= few_strays), "node")
         strays = (ready.where("component != main")
                   .select("node", *[F.col(c).alias(f"{c}_2") for c in (*facts, "component")]))
         links = links.unionByName(similar(_plausible(
             ready.join(strays, "node").where("component != component_2 and (component = main or id < id_2)"),
             percent), f"strays-{level}"))
-        open_nodes = nodes.where(F.col("strays") > FEW_STRAYS).select("node")
-        if level == LEVELS - 1 or open_nodes.isEmpty():
+        crowded = nodes.where(F.col("strays") > few_strays).select("node")
+        if last or crowded.isEmpty():
             break
-        children = _branch(members.select("id", "node").join(open_nodes, "node"), texts, words)
-        members = shared(children.join(sets.select(*facts), "id"), f"level-{level + 1}")
+        going_on = members.join(crowded, "node").select("id").distinct()
+        chosen = _next_nodes(going_on, texts, words, level + 1, percent)
+        members = shared(chosen.join(sets.select(*facts), "id"), f"level-{level + 1}")
     parts = stored(connected_components(vertices, links), "groups")
 
     groups = (sets.join(parts, "id", "left")

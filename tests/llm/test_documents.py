@@ -175,6 +175,35 @@ def test_crowded_nodes_branch_on(spark):
     assert sum(groups[1000 + k] == k for k in range(150)) >= 147
 
 
+def test_similar_sets_meet_at_every_level():
+    """Random sets with a similarity of exactly four fifths, in the trees of each level alone."""
+    random = np.random.default_rng(1)
+    pairs = [(x[:180], np.delete(x, slice(160, 180))) for x in random.integers(0, 1 << 63, (2000, 200), np.uint64)]
+    for level in range(4):
+        roots, factors = near_duplicates.plant(level, 80)
+        nodes = lambda x: near_duplicates.nodes_of(near_duplicates.minwise(x, factors), roots)
+        assert sum(not (nodes(a) == nodes(b)).any() for a, b in pairs) <= 6
+
+
+def test_crowded_nodes_over_several_levels(spark, monkeypatch):
+    """Made-up texts that share most of their shingles, each with one near copy; few strays are many here."""
+    levels = []
+    next_nodes = near_duplicates._next_nodes
+    monkeypatch.setattr(near_duplicates, "_next_nodes", lambda *a: levels.append(a[3]) or next_nodes(*a))
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 2)
+    shared = [f"{w}{k}" for k in range(3) for w in PROSE.split()]
+    rows = []
+    for k in range(200):
+        own = [f"own{k}-{i}" for i in range(50)]
+        rows += [(k, " ".join(shared + own)),
+                 (1000 + k, " ".join([*shared[:-25], *(f"new{k}-{i}" for i in range(25)), *own]))]
+    found = near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string"), words=5, few_strays=8)
+    groups = {r["doc_id"]: r["component_id"] for r in found.collect()}
+    assert levels[:2] == [1, 2]
+    assert all(groups[k] == k for k in range(200))
+    assert sum(groups[1000 + k] == k for k in range(200)) >= 199
+
+
 def test_decontamination(spark, docs, empty):
     part = " ".join(PROSE.split()[10:30])
     items = spark.createDataFrame([(1, part), (2, part + " something else entirely that is in no document at all"),
