@@ -19,8 +19,8 @@ many strays they have.
 
 Documents with equal sets are one vertex from the start, however many they
 are.  A print of each set, one bit of 512 more minwise hashes, tells which
-pairs differ far more than similar sets do; these are left out (about one pair
-in a thousand of J = 0.8, fewer of closer ones).  Of its pivots, each document
+pairs differ far more than similar sets do; these are left out (fewer than one
+pair in ten thousand of J = 0.8, hardly any of closer ones).  Of its pivots, each document
 is confirmed against the first that is probably similar and the closest one;
 of the pairs with strays, all that are not yet connected are confirmed.
 Confirming compares the two full shingle sets.  Groups are connected
@@ -162,7 +162,7 @@ def _expected(percent: int, deviations: int) -> int:
 def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sizes n, n_2 and prints allow the similarity, with ``differing``."""
     return (pairs.where(100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
-            .withColumn("differing", _differing()).where(F.col("differing") <= _expected(percent, 3)))
+            .withColumn("differing", _differing()).where(F.col("differing") <= _expected(percent, 4)))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:

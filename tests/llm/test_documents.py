@@ -185,6 +185,15 @@ def test_similar_sets_meet_at_every_level():
         assert sum(not (nodes(a) == nodes(b)).any() for a, b in pairs) <= 6
 
 
+def test_prints_leave_similar_pairs_in(spark):
+    """Random sets with a similarity of exactly four fifths."""
+    sets = np.random.default_rng(2).integers(0, 1 << 63, (6000, 200), np.uint64)
+    marks = lambda x: near_duplicates.fingerprint(near_duplicates.minwise(x, near_duplicates._PRINT_FACTORS)).tolist()
+    rows = [(180, 180, marks(x[:180]), marks(np.delete(x, slice(160, 180)))) for x in sets]
+    pairs = spark.createDataFrame(rows, "n long, n_2 long, print array<long>, print_2 array<long>")
+    assert near_duplicates._plausible(pairs, 80).count() >= len(rows) - 2
+
+
 def test_crowded_nodes_over_several_levels(spark, monkeypatch):
     """Made-up texts that share most of their shingles, each with one near copy; few strays are many here."""
     levels = []
