@@ -11,10 +11,13 @@ are candidates; for them the shared shingles are counted exactly.
 The documents meet the sketches through a bit table of fixed size, whatever
 the size of the benchmark, and only shingles that are in it leave a task.
 
+An item of fewer words than a shingle is one shingle as a whole.  For such items
+documents are also cut into shingles of the items' own lengths, so they are
+found wherever their words stand in a row.
+
 Odd input: a null or blank text has no shingles, is never found and contains
-nothing; a text of fewer words than a shingle is one shingle as a whole, so
-such an item is found only in documents that equal it; rows that repeat an id
-count as one; an empty table gives an empty result.
+nothing; rows that repeat an id count as one; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -41,18 +44,20 @@ def sketch_size(n: int, percent: int) -> int:
 
 
 def _item_shingles(items: DataFrame, words: int, percent: int) -> DataFrame:
-    """(item_id, n, shingle, sketch) with ``sketch`` true for the smallest hashes."""
+    """(item_id, n, length, shingle, sketch) with ``length`` the words of a shingle
+    and ``sketch`` true for the smallest hashes."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if n := len(found := shingle_set(text, words)):
                     yield pa.record_batch(
                         [pa.array([item] * n, pa.int64()), pa.array([n] * n, pa.int64()),
+                         pa.array([min(words, len(text.encode().split()))] * n, pa.int64()),
                          pa.array(found.view(np.int64)),
                          pa.array(np.arange(n) < sketch_size(n, percent))],
-                        names=["item_id", "n", "shingle", "sketch"])
+                        names=["item_id", "n", "length", "shingle", "sketch"])
 
-    return items.mapInArrow(explode, "item_id long, n long, shingle long, sketch boolean")
+    return items.mapInArrow(explode, "item_id long, n long, length long, shingle long, sketch boolean")
 
 
 def _bit_table(shingles: DataFrame) -> np.ndarray:
@@ -83,12 +88,13 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, percent: int =
     index = spark.read.parquet(join_path(folder, "items"))
     sketches = spark.sparkContext.broadcast(_bit_table(index.where("sketch")))
     everything = spark.sparkContext.broadcast(_bit_table(index))
+    lengths = [r["length"] for r in index.select("length").distinct().collect()]  # at most ``words``
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hits = [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shingles = shingle_set(text, words)
+                shingles = np.concatenate([np.empty(0, np.uint64), *(shingle_set(text, k) for k in lengths)])
                 if _in_table(sketches.value, shingles).any():
                     hits.append(shingles[_in_table(everything.value, shingles)].view(np.int64))
                     ids += [doc] * len(hits[-1])

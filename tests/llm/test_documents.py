@@ -224,6 +224,16 @@ def test_decontamination(spark, docs, empty):
     assert decontaminate.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_inside_documents(spark):
+    """Made-up items of fewer words than a shingle, next to a longer one."""
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(1, f"{PROSE} Blue  whale {PROSE}"), (2, "whale blue and more words than five"),
+                                  (3, "blue whale"), (4, "a whale"), (5, PROSE)], schema)
+    items = spark.createDataFrame([(1, "blue whale"), (2, "whale"), (3, PROSE)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(docs, items).collect()}
+    assert found == {(1, 1), (3, 1), (1, 2), (2, 2), (3, 2), (4, 2), (1, 3), (5, 3)}
+
+
 def test_kept_text_digest(docs, texts):
     row = line_dedup.drop_common_lines(docs).where("row.doc_id = 1").first()
     assert hashlib.sha256(row["text"].encode()).digest() == hashlib.sha256(texts[1].encode()).digest()
