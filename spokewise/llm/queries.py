@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import (decontaminate, html_text, licenses, line_dedup, near_duplicates, packing,
-                           quality, token_files, url_filter, warc)
+from spokewise.llm import (collocations, decontaminate, exact_duplicates, html_text, licenses, line_dedup,
+                           near_duplicates, packing, quality, token_files, url_filter, warc)
 from spokewise.session import work_dir
 
 
@@ -53,6 +53,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.group(_documents(spark, folder), words=4, percent=80)
 
 
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts and the one that stays of each."""
+    return exact_duplicates.group(_documents(spark, folder)).withColumnRenamed("digest", "text_sha256")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of each language."""
+    return collocations.mine(_documents(spark, folder), top=2000)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain an item of the benchmark, with the items."""
     return decontaminate.find_items(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
