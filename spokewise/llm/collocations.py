@@ -39,6 +39,8 @@ LONGEST = 4
 SHARD_CHARS, RANGE_PATHS = 8_000_000, 1_000_000
 #: Documents from which the bounds of the ranges are estimated, and every how many words.
 SAMPLE_DOCS, SAMPLE_STEP = 20_000, 8
+#: Parts in which the phrases of a language are ranked before the best of each are ranked together.
+RANKED_PARTS = 64
 #: Bits of each word in the 63-bit key that orders sequences.
 _BITS = (20, 16, 16, 11)
 #: Lower-case letters for A-Z and a full stop for whatever ends a piece of text.
@@ -249,10 +251,13 @@ def mine(docs: DataFrame, top: int = 2000, min_count: int = 30, contained_percen
     inside = (phrases.where("size > 2").select("lang", "n", "words", "size", F.explode(F.sequence(F.lit(2), F.col("size") - 1)).alias("part"))
               .select("lang", "n", "words", "part", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("part") + 1)).alias("start"))
               .groupBy("lang", _stretch(F.col("start"), F.col("part")).alias("phrase")).agg(F.max("n").alias("longer")))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = F.desc("score"), F.desc("a"), "phrase"
+    part_of_lang = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).orderBy(*order)
     return (scored.join(inside, ["lang", "phrase"], "left")
             .where(F.expr(f"longer is null or 100 * cast(longer AS decimal(20)) < {contained_percent} * cast(a AS decimal(20))"))
             .join(counts.where("phrase = ''").select("lang", "n"), "lang")
             .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-            .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(part_of_lang)).where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+            .where(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
