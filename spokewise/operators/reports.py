@@ -269,3 +269,20 @@ def late_order_versions(orders: DataFrame, min_days: int = 30) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.avg("delay_days").cast("double").alias("mean_delay_days"),
         F.max("delay_days").cast("int").alias("max_delay_days"))
+
+
+def order_fulfilment_by_store(current_orders: DataFrame) -> DataFrame:
+    """Orders per quarter and store by how they ended, how many were late
+    and how many days they took to ship.
+
+    ``current_orders`` holds one row per order.  Orders without a date are left
+    out; a completed order is late when it shipped after its required date.
+    """
+    completed = F.col("order_status") == 4
+    count = lambda condition, name: F.count(F.when(condition, 1)).alias(name)
+    return (current_orders.where("order_date IS NOT NULL")
+            .groupBy(F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"), "store_id")
+            .agg(F.count(F.lit(1)).alias("orders"), count(completed, "completed"),
+                 count(F.col("order_status") == 3, "rejected"), count(F.col("order_status").isin(1, 2), "open"),
+                 count(completed & (F.col("shipped_date") > F.col("required_date")), "late"),
+                 F.avg(F.when(completed, F.datediff("shipped_date", "order_date"))).alias("mean_days_to_ship")))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.operators import basket as mb
+from spokewise.operators import companions, sequences
+from spokewise.operators.backtest import suggestion_backtest as backtest
 from spokewise.operators.frames import preview
 from spokewise.operators.graph import connected_components, pagerank
 from spokewise.operators.star import (fact_with_brand, fact_with_store_state,
@@ -99,18 +101,37 @@ def rule_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(vertices, edges)
 
 
+def _suggestions(lines: DataFrame) -> DataFrame:
+    """Suggestions from the strong rules of ``lines`` to their customers."""
+    sets = mb.frequent_itemsets(mb.baskets(lines.select("order_id", "category_name")).persist(),
+                                CATEGORY_SUPPORT)
+    rules = mb.strong_rules(mb.association_rules(sets, CATEGORY_CONFIDENCE, keep_counts=True))
+    return mb.category_suggestions(lines, rules.select(*mb.RULE_COLUMNS))
+
+
 def rule_based_category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Up to three unbought categories per customer from strong rules.
 
     Rules and purchases come from one materialised projection of the fact.
     """
     checkpoint_dir(spark)
-    lines = (_fact(spark, folder).select("customer_id", "order_id", "category_name")
+    return _suggestions(_fact(spark, folder).select("customer_id", "order_id", "category_name")
+                        .checkpoint(eager=True))
+
+
+def suggestion_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether customers bought suggested categories more often than others:
+    suggestions from before the latest quarter, purchases within it."""
+    checkpoint_dir(spark)
+    lines = (_fact(spark, folder).select("customer_id", "order_id", "order_date", "category_name")
              .checkpoint(eager=True))
-    sets = mb.frequent_itemsets(mb.baskets(lines.select("order_id", "category_name")).persist(),
-                                CATEGORY_SUPPORT)
-    rules = mb.strong_rules(mb.association_rules(sets, CATEGORY_CONFIDENCE, keep_counts=True))
-    return mb.category_suggestions(lines, rules.select(*mb.RULE_COLUMNS))
+    return backtest(lines, _suggestions)
+
+
+def category_purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories bought one after another by at least a fifth of customers."""
+    histories = sequences.purchase_histories(_fact(spark, folder))
+    return sequences.purchase_sequences(histories, 0.2)
 
 
 def brand_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +156,12 @@ def _product_baskets(spark: SparkSession, folder: str) -> DataFrame:
                       item_col="product_id")
 
 
+def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products most typically bought in the same order, per product."""
+    found = companions.companions(_product_baskets(spark, folder), top=5)
+    return found.withColumnsRenamed({"item": "product_id", "companion": "companion_id"})
+
+
 def product_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Product sets bought together in at least 0.5% of orders."""
     return mb.frequent_itemsets(_product_baskets(spark, folder).persist(), 0.005)

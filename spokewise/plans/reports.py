@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import quality, reports, rfm
+from spokewise.operators import quality, reports, restatements, rfm
+from spokewise.operators.current import latest_orders
+from spokewise.operators.forecast import demand_forecast
 from spokewise.operators.star import (fact_with_brand, fact_with_store_state,
                                       product_dim, sales_fact_from)
 from spokewise.session import work_dir, join_path
@@ -144,3 +146,20 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def late_order_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Order versions changed 30 or more days after the order date."""
     return reports.late_order_versions(Staging(spark, folder).orders)
+
+
+def order_fulfilment_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed, rejected, open and late orders per quarter and store."""
+    columns = ["order_date", "order_status", "store_id", "required_date", "shipped_date"]
+    return reports.order_fulfilment_by_store(latest_orders(Staging(spark, folder).orders, columns))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of each sales quarter's orders and revenue from one quarterly
+    refresh to the next, as late and corrected orders arrived."""
+    return restatements.revenue_restatements(Staging(spark, folder))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per category and month of the latest and the next quarter."""
+    return demand_forecast(_fact(spark, folder))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from spokewise.operators import rfm, star
 from spokewise.session import join_path, work_dir
 from spokewise.sources import catalog, csv
-from spokewise.sources.tables import Staging
+from spokewise.sources.tables import STAGED_TABLES, Staging
 from spokewise.sources.warehouse import Warehouse, read_namespace
 
 DIMENSIONS = ("time_dim", "customer_dim", "product_dim", "store_dim")
@@ -22,6 +22,12 @@ REFRESH_SCHEMA = T.StructType([T.StructField("stage", T.StringType(), False),
                                T.StructField("table_name", T.StringType(), False),
                                T.StructField("row_count", T.LongType(), False)])
 
+TOTALS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
+                              *[T.StructField(name, T.LongType()) for name in
+                                ("row_count", "distinct_keys", "min_key", "max_key")]])
+#: Ranges in which a large source table is read at the same time.
+RANGES = 8
+
 #: Sample query a caller might send to the source database.
 ORDERS_BY_STATUS_SQL = """
 SELECT o.order_status, o.order_versions, o.orders, coalesce(p.products, 0) AS products
@@ -152,8 +158,28 @@ def stage_source_tables(spark: SparkSession, folder: str,
 
 def scan_source_table(spark: SparkSession, folder: str,
                       partitioning: catalog.RangePartitioning | None = None) -> DataFrame:
-    """sales.order_items read in parallel ranges of order_id; every row once."""
-    return catalog.FolderSource(spark, folder).read_table("sales", "order_items", partitioning)
+    """sales.order_items read in parallel ranges of order_id (by default
+    between its least and greatest value); every row once."""
+    source = catalog.FolderSource(spark, folder)
+    return source.read_table("sales", "order_items", partitioning or catalog.key_ranges(
+        source, "sales", "order_items", "order_id", RANGES))
+
+
+def stage_database_parallel(spark: SparkSession, folder: str, staging_dir: str | None = None) -> DataFrame:
+    """Stage the eight source tables, the three that grow in parallel key
+    ranges, and compare control totals with the source.
+
+    One row per table with the totals of what was staged; a difference fails
+    the job.
+    """
+    source = catalog.FolderSource(spark, folder)
+    ranges = {f"{schema}.{table}": catalog.key_ranges(source, schema, table, column, RANGES)
+              for schema, table, column in (("sales", "orders", "order_id"), ("sales", "order_items", "order_id"),
+                                            ("sales", "customers", "customer_id"))}
+    report = catalog.stage_verified(source, [tuple(name.split("_", 1)) for name in STAGED_TABLES],
+                                    staging_dir or work_dir(spark, "staging"), ranges)
+    columns = TOTALS_SCHEMA.fieldNames()[1:]
+    return spark.createDataFrame([(name, *(totals[c] for c in columns)) for name, totals in report], TOTALS_SCHEMA)
 
 
 def source_query(spark: SparkSession, folder: str, sql: str = ORDERS_BY_STATUS_SQL) -> DataFrame:

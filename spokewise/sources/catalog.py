@@ -14,8 +14,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,17 @@ class RangePartitioning:
     upper: int
     num_partitions: int
 
+    def predicates(self) -> list[str]:
+        """One condition per range; together they hold for every row once."""
+        width = max(1, -(-(self.upper - self.lower) // self.num_partitions))
+        cuts = [self.lower + k * width for k in range(1, self.num_partitions)]
+        name = f"`{self.column}`"
+        if not cuts:
+            return ["true"]
+        return [f"{name} < {cuts[0]} OR {name} IS NULL",
+                *[f"{name} >= {a} AND {name} < {b}" for a, b in zip(cuts, cuts[1:])],
+                f"{name} >= {cuts[-1]}"]
+
 
 def staged_name_of(schema: str, table: str) -> str:
     """Python twin of :func:`spokewise.functions.labels.staged_name`."""
@@ -108,9 +120,12 @@ class FolderSource:
 
     def read_table(self, schema: str, table: str,
                    partitioning: RangePartitioning | None = None) -> DataFrame:
-        """The whole table.  Spark splits Parquet files among its tasks itself,
-        so ``partitioning``, which a database needs, has no effect here."""
-        return self.spark.read.parquet(self._path(schema, table))
+        """The whole table.  With ``partitioning`` each range is a scan of its
+        own, whose condition skips row groups by their statistics."""
+        whole = self.spark.read.parquet(self._path(schema, table))
+        if partitioning is None:
+            return whole
+        return reduce(DataFrame.union, [whole.where(condition) for condition in partitioning.predicates()])
 
     def query(self, sql: str) -> DataFrame:
         """Run ``sql`` naming tables as ``schema.table``.
@@ -187,3 +202,44 @@ def stage_tables(source, staging_dir: str,
         except Exception as exc:
             raise RuntimeError(f"staging {src} failed; later tables were not loaded") from exc
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
+
+
+def key_ranges(source, schema: str, table: str, column: str, num_partitions: int) -> RangePartitioning:
+    """Ranges between the least and the greatest value of ``column``."""
+    low, high = source.query(f"SELECT min({column}), max({column}) FROM {schema}.{table}").first()
+    return RangePartitioning(column, int(low or 0), int(high or 0) + 1, num_partitions)
+
+
+def control_totals(table: DataFrame) -> dict[str, int | None]:
+    """Totals that differ when rows are lost, doubled or changed.
+
+    Keys are the values of the first column; ``checksum`` adds up a hash of
+    every whole row, so neither the order of rows nor their files matter.
+    """
+    key = F.col(table.columns[0])
+    each = table.groupBy(key.alias("key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")).alias("checksum"))
+    return each.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), F.count("key").alias("distinct_keys"),
+                    F.min("key").alias("min_key"), F.max("key").alias("max_key"), F.sum("checksum").alias("checksum")).first().asDict()
+
+
+def stage_verified(source, tables: Sequence[tuple[str, str]], staging_dir: str,
+                   partitioning: Mapping[str, RangePartitioning] | None = None) -> list[tuple[str, dict]]:
+    """Stage ``tables`` (schema, name) and prove that each arrived whole.
+
+    Tables named in ``partitioning`` (by ``schema.table``) are read in parallel
+    ranges, the others as one.  Each replaces its old copy.  The control totals
+    of what was staged are compared with the source's own; a difference raises
+    an error that names it.  Returns the staged name and totals of each table.
+    """
+    report = []
+    for schema, table in tables:
+        name = staged_name_of(schema, table)
+        path = join_path(staging_dir, f"{name}.parquet")
+        source.read_table(schema, table, (partitioning or {}).get(f"{schema}.{table}")).write.mode("overwrite").parquet(path)
+        wanted, staged = (control_totals(t) for t in (source.read_table(schema, table), source.spark.read.parquet(path)))
+        wrong = [f"{k} {staged[k]} instead of {wanted[k]}" for k in wanted if staged[k] != wanted[k]]
+        if wrong:
+            raise RuntimeError(f"staged {schema}.{table} differs from its source: {', '.join(wrong)}")
+        report.append((name, staged))
+    return report
