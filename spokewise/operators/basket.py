@@ -4,15 +4,18 @@ Itemsets are mined with Spark's parallel FP-Growth, whose threshold is made
 exact here: the minimum basket count is ``ceil(min_support * n)`` computed
 in decimal arithmetic, so a set lying exactly on the threshold is kept.
 Rules are derived by this module, not by FP-Growth's own rule generator,
-which only produces single-item consequents: every frequent set Z of k
-items is split into each of its 2^k - 2 (antecedent, consequent) pairs and
-both halves are looked up among the frequent sets with equi-joins.
+which only produces single-item consequents: a frequent set Z of k items is
+split into each of its 2^k - 2 (antecedent, consequent) pairs and both
+halves are looked up among the frequent sets with equi-joins.  For long sets
+the consequents are grown item by item instead, and only those that still
+meet the confidence go on: moving an item from the antecedent to the
+consequent never raises it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
@@ -22,11 +25,12 @@ from pyspark.sql import types as T
 
 from spokewise.functions.labels import describe_rule, itemset_label
 from spokewise.operators.frames import require_columns
-from spokewise.operators.joins import join_small
+from spokewise.operators.joins import checked_broadcast, join_small
+from spokewise.operators.ntile import global_rank
 from spokewise.session import checkpoint_dir
 
-#: Largest frequent itemset whose 2^k - 2 splits are enumerated into rules.
-MAX_RULE_ITEMSET_SIZE = 20
+#: Longest frequent itemset whose 2^k - 2 splits are all enumerated.
+MOST_SPLIT_ITEMS = 12
 
 RULE_COLUMNS = ("antecedents", "consequents", "support", "confidence", "lift")
 
@@ -81,9 +85,12 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.2,
 
     Returns (group columns..., items, freq, n_baskets, support), items
     sorted.  With ``group_cols`` each group (e.g. a store state) is mined
-    on its own baskets and threshold in a single FP-Growth run: items are
-    tagged with their group, so no itemset crosses groups, the run uses the
-    lowest group threshold and each set is then held to its own group's.
+    on its own baskets and threshold: items are tagged with their group, so
+    no itemset crosses groups.  Groups share an FP-Growth run when their
+    thresholds lie within the same power of four; it uses the lowest of them
+    and each set is then held to its own group's.  So a tiny group never makes
+    a large one mine rare sets, and the number of runs grows with the
+    logarithm of the largest group.
     """
     _check_fraction(min_support, "min_support")
     spark = basket_df.sparkSession
@@ -93,29 +100,31 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.2,
     group_cols = list(group_cols)
 
     counts = basket_df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_baskets"))
+    def mine(item_sets: DataFrame, min_count: int, n: int) -> DataFrame:
+        fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
+        if num_partitions:
+            fp = fp.setNumPartitions(num_partitions)
+        return fp.fit(item_sets).freqItemsets
+
     if group_cols:
-        # One row per group: the per-group threshold table stays small.
-        thresholds = [(r["n_baskets"], _min_count(min_support, r["n_baskets"]))
-                      for r in counts.collect()]
-        if not thresholds:
+        tiers: dict[int, list] = {}
+        for row in counts.collect():  # one row per group: the threshold table stays small
+            tiers.setdefault(_min_count(min_support, row["n_baskets"]).bit_length() // 2, []).append(row)
+        if not tiers:
             return empty
-        n_total = sum(n for n, _ in thresholds)
-        min_count = min(m for _, m in thresholds)
-        tagged = basket_df.select(F.transform(
-            "items", lambda x: F.struct(*[F.col(c).alias(c) for c in group_cols],
-                                        x.alias("item"))).alias("items"))
+        found = None
+        for rows in tiers.values():
+            these = spark.createDataFrame([tuple(r) for r in rows], counts.schema).select(*group_cols)
+            same = [F.col(f"b.{c}").eqNullSafe(F.col(f"t.{c}")) for c in group_cols]
+            tagged = basket_df.alias("b").join(checked_broadcast(these).alias("t"), same, "left_semi").select(F.transform(
+                "items", lambda x: F.struct(*[F.col(c).alias(c) for c in group_cols], x.alias("item"))).alias("items"))
+            part = mine(tagged, min(_min_count(min_support, r["n_baskets"]) for r in rows), sum(r["n_baskets"] for r in rows))
+            found = part if found is None else found.unionByName(part)
     else:
         n_total = basket_df.count()
         if n_total == 0:
             return empty
-        min_count = _min_count(min_support, n_total)
-        tagged = basket_df.select("items")
-
-    fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_total,
-                  minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    found = fp.fit(tagged).freqItemsets
+        found = mine(basket_df.select("items"), _min_count(min_support, n_total), n_total)
 
     if group_cols:
         found = found.select(
@@ -138,27 +147,24 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.2,
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.2,
                       group_cols: Sequence[str] = (),
-                      max_itemset_size: int = MAX_RULE_ITEMSET_SIZE,
-                      keep_counts: bool = False) -> DataFrame:
+                      keep_counts: bool = False,
+                      most_split: int = MOST_SPLIT_ITEMS) -> DataFrame:
     """All rules X → Y, Y = Z − X, over frequent sets Z of two or more items.
 
     support = freq(Z)/n, confidence = freq(Z)/freq(X) and
     lift = freq(Z)·n/(freq(X)·freq(Y)).  A rule is kept when
     freq(Z) ≥ min_confidence × freq(X), compared in decimal arithmetic.
-    Consequents of any size are produced.  ``keep_counts`` adds freq_z,
-    freq_x, freq_y and n_baskets for exact downstream tests.
+    Itemsets and consequents may have any size.  ``keep_counts`` adds freq_z,
+    freq_x, freq_y and n_baskets for exact downstream tests.  Itemsets of more
+    than ``most_split`` items grow their consequents; the rules are the same.
     """
     _check_fraction(min_confidence, "min_confidence")
     group_cols = list(group_cols)
-    too_big = itemsets.where(F.size("items") > max_itemset_size).limit(1).count()
-    if too_big:
-        raise ValueError(f"a frequent itemset has more than {max_itemset_size} "
-                         "items; raise max_itemset_size or min_support")
-
     z = itemsets.where(F.size("items") >= 2).select(
         *group_cols, F.col("items").alias("z"), F.col("freq").alias("freq_z"),
         "n_baskets")
-    splits = z.select(
+    longest = itemsets.agg(F.max(F.size("items"))).first()[0] or 0
+    splits = z.where(F.size("z") <= most_split).select(
         "*", F.explode(F.expr("sequence(1, shiftleft(1, size(z)) - 2)")).alias("mask"))
     splits = splits.select(
         *group_cols, "z", "freq_z", "n_baskets",
@@ -167,10 +173,12 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.2,
     lookup = itemsets.select(*group_cols, "items", "freq")
     x = lookup.withColumnRenamed("items", "antecedents").withColumnRenamed("freq", "freq_x")
     y = lookup.withColumnRenamed("items", "consequents").withColumnRenamed("freq", "freq_y")
-    rules = join_small(splits, x, [*group_cols, "antecedents"])
+    confident = _count("freq_z") >= F.lit(Decimal(str(min_confidence))) * _count("freq_x")
+    rules = join_small(splits, x, [*group_cols, "antecedents"]).where(confident)
+    if longest > most_split:
+        for grown in _grown_splits(z.where(F.size("z") > most_split), x, group_cols, confident):
+            rules = rules.unionByName(grown)
     rules = join_small(rules, y, [*group_cols, "consequents"])
-    rules = rules.where(_count("freq_z")
-                        >= F.lit(Decimal(str(min_confidence))) * _count("freq_x"))
     extra = ["freq_z", "freq_x", "freq_y", "n_baskets"] if keep_counts else []
     return rules.select(
         *group_cols, "antecedents", "consequents",
@@ -181,6 +189,24 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.2,
         *extra)
 
 
+def _grown_splits(z: DataFrame, x: DataFrame, group_cols: list[str], confident) -> Iterator[DataFrame]:
+    """Splits of the itemsets ``z`` that are ``confident``, by the size of their
+    consequents.  Each is grown from one with an item less, the last in order."""
+    checkpoint_dir(z.sparkSession)
+    found = z.withColumn("consequents", F.slice("z", 1, 0)).withColumn("last", F.lit(-1))
+    while True:
+        longer = (found.select("*", F.posexplode("z").alias("at", "item"))
+                  .where((F.col("at") > F.col("last")) & (F.size("consequents") + 1 < F.size("z")))
+                  .withColumn("consequents", F.concat("consequents", F.array("item")))
+                  .withColumn("antecedents", F.array_except("z", "consequents"))
+                  .withColumn("last", F.col("at")).drop("at", "item"))
+        found = join_small(longer, x, [*group_cols, "antecedents"]).where(confident).checkpoint(eager=True)
+        if found.isEmpty():
+            return
+        yield found.drop("last")
+        found = found.drop("antecedents", "freq_x")
+
+
 def strong_rules(rules_with_counts: DataFrame, drop_counts: bool = True) -> DataFrame:
     """Rules with lift strictly above one, tested exactly on the counts:
     freq(Z)·n > freq(X)·freq(Y), so exact independence never passes."""
@@ -271,7 +297,7 @@ def one_hot(basket_df: DataFrame, vocabulary: Sequence[str] | None = None,
 
     Without ``vocabulary`` the distinct items of the baskets are used; the
     vocabulary is metadata (one name per column) and is refused above
-    ``max_items``.  Each cell is an ``array_contains`` test, evaluated in
+    ``max_items``; :func:`one_hot_positions` takes any number.  Each cell is an ``array_contains`` test, evaluated in
     the JVM with no further shuffle.
     """
     if vocabulary is None:
@@ -283,3 +309,20 @@ def one_hot(basket_df: DataFrame, vocabulary: Sequence[str] | None = None,
         raise ValueError(f"more than {max_items} distinct items for a one-hot matrix")
     cells = [F.array_contains("items", F.lit(v)).alias(str(v)) for v in vocabulary]
     return basket_df.select(basket_col, *cells)
+
+
+def item_positions(basket_df: DataFrame) -> DataFrame:
+    """(item, position, width): every distinct item with its place from 0 in
+    sort order, numbered without moving all items to one task."""
+    items = basket_df.select(F.explode("items").alias("item")).distinct()
+    return global_rank(items, [F.col("item").asc()]).toDF("item", "position", "width")
+
+
+def one_hot_positions(basket_df: DataFrame, basket_col: str = "order_id") -> DataFrame:
+    """Baskets as sparse one-hot rows for a vocabulary of any width.
+
+    ``positions`` are the sorted places of the basket's items among ``width``
+    columns (see :func:`item_positions`), all other cells are 0.
+    """
+    found = join_small(basket_df.select(basket_col, F.explode("items").alias("item")), item_positions(basket_df), "item")
+    return found.groupBy(basket_col).agg(F.first("width").alias("width"), F.sort_array(F.collect_list("position")).alias("positions"))

@@ -47,7 +47,7 @@ def basket_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Category baskets as a boolean matrix, one column per category."""
-    return mb.one_hot(_category_baskets(spark, folder))
+    return mb.one_hot(_category_baskets(spark, folder).persist())
 
 
 def category_frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +156,11 @@ def _product_baskets(spark: SparkSession, folder: str) -> DataFrame:
                       item_col="product_id")
 
 
+def product_one_hot(spark: SparkSession, folder: str) -> DataFrame:
+    """Product baskets as sparse one-hot rows, one column per product sold."""
+    return mb.one_hot_positions(_product_baskets(spark, folder).persist())
+
+
 def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The five products most typically bought in the same order, per product."""
     found = companions.companions(_product_baskets(spark, folder), top=5)

@@ -140,3 +140,45 @@ def test_one_hot_refuses_huge_vocabulary(spark):
     b = mb.baskets(lines_df(spark, [(i, f"item{i}") for i in range(12)]))
     with pytest.raises(ValueError):
         mb.one_hot(b, max_items=10)
+
+
+def test_sparse_one_hot_of_many_items(spark):
+    rows = [(k // 2, f"item{k:05d}") for k in range(5000)] + [(0, "item04999")]
+    baskets = mb.baskets(lines_df(spark, rows))
+    places = {r["item"]: r["position"] for r in mb.item_positions(baskets).collect()}
+    assert places == {f"item{k:05d}": k for k in range(5000)}
+    got = {r["order_id"]: r for r in mb.one_hot_positions(baskets).collect()}
+    assert got[0]["positions"] == [0, 1, 4999] and got[7]["positions"] == [14, 15] and got[7]["width"] == 5000
+
+
+def test_grown_consequents_equal_all_splits(spark):
+    rows = [(k, item) for k in range(60) for item in "ABCDE" if (k * ord(item)) % 7 > 0]
+    sets = mb.frequent_itemsets(mb.baskets(lines_df(spark, rows)), 0.05)
+    rules = lambda most: sorted(map(tuple, mb.association_rules(sets, 0.6, keep_counts=True, most_split=most).collect()))
+    assert rules(2) == rules(12) and any(len(r[1]) > 2 for r in rules(2))
+
+
+def test_rules_of_a_set_of_21_items(spark):
+    """Made-up counts: the whole set and, of its parts, those that its rules with confidence 0.9 need."""
+    whole = [f"i{k:02d}" for k in range(21)]
+    sets = [(whole, 90)] + [([x for x in whole if x != y], 95 if y in ("i00", "i05") else 900) for y in whole]
+    sets += [([x for x in whole if x not in ("i00", "i05")], 100)] + [([y], 1000) for y in whole] + [(["i00", "i05"], 950)]
+    table = spark.createDataFrame([(s, n, 2000, n / 2000) for s, n in sets],
+                                  "items array<string>, freq long, n_baskets long, support double")
+    found = mb.association_rules(table, 0.9)
+    long_ones = {tuple(r["consequents"]) for r in found.where("size(antecedents) + size(consequents) = 21").collect()}
+    assert long_ones == {("i00",), ("i05",), ("i00", "i05")}
+
+
+def test_a_tiny_group_does_not_lower_the_threshold_of_a_large_one(spark, monkeypatch):
+    supports = []
+    miner = mb.FPGrowth
+    monkeypatch.setattr(mb, "FPGrowth", lambda **k: supports.append(k["minSupport"]) or miner(**k))
+    rows = [("big", k, item) for k in range(200) for item in ("A", "B" if k % 2 else "C", f"rare{k}")]
+    rows += [("tiny", 900 + k, "Z") for k in range(3)] + [(None, 950, "N")]
+    lines = spark.createDataFrame(rows, "state string, order_id int, category_name string")
+    sets = mb.frequent_itemsets(mb.baskets(lines, group_cols=["state"]), 0.1, group_cols=["state"])
+    got = {(r["state"], *r["items"]): r["freq"] for r in sets.collect() if r["state"]}
+    assert got == {("big", "A"): 200, ("big", "B"): 100, ("big", "C"): 100, ("big", "A", "B"): 100, ("big", "A", "C"): 100,
+                   ("tiny", "Z"): 3}
+    assert len(supports) == 2 and min(supports) > 0.09
