@@ -26,7 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARES = 32
+from spokewise.operators.joins import join_small
+from spokewise.session import join_path, work_dir
+
 #: Elements that can hold an article; their paths are voted on.
 CONTAINERS = frozenset("body article main section div td center".split())
 #: Elements whose content is never part of the article.
@@ -38,6 +40,10 @@ mark q s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements without text of their own, which do not end a block.
 UNSEEN = frozenset("script style template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements of a head; any other ends it.
+HEAD = frozenset("head title meta link base style script noscript template".split())
+#: Parts of names that tell what an element has or lacks, such as has-sidebar or ad-free.
+ABOUT = frozenset("has have is no non not with without free enabled disabled off on".split())
 #: Words in classes, ids and roles of what surrounds an article.
 AROUND = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
 consent cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup
@@ -45,6 +51,13 @@ promo promoted promotion related reply replies respond share sharing sidebar soc
 subscribe""".split())
 
 
+def surrounds(names: list[str], whole: bool = False) -> bool:
+    """Whether classes, ids or roles name something around an article: as a
+    whole, or by one of their words if these say nothing else about it."""
+    parts = ([name] if whole else re.findall(r"[a-z]+", name) for name in names)
+    return any(not AROUND.isdisjoint(p) and ABOUT.isdisjoint(p) for p in parts)
+
+
 class Blocks(HTMLParser):
     """Collects the text blocks of a page as (path of containers, text, characters in links)."""
 
@@ -54,6 +67,8 @@ class Blocks(HTMLParser):
         self._open: list[tuple[str, str | None]] = []  # element, its name in the path
         self._path: tuple[str, ...] = ()
         self._skipping = 0  # depth in _open at which the skipped element stands
+        self._maybe = False  # whether an article within the skipped element is read all the same
+        self._aside: list[str] = []  # open inline elements from a skipped one on
         self._text: list[str] = []
         self._linked, self._in_link = 0, False
 
@@ -64,22 +79,31 @@ class Blocks(HTMLParser):
             self._text, self._linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
         if tag in INLINE:
+            if tag not in VOID and (self._aside or surrounds(names, whole=True)):
+                self._aside.append(tag)
             self._in_link = tag == "a" or self._in_link
-            if tag == "br" and not self._skipping:
+            if tag == "br" and not self._skipping and not self._aside:
                 self._text.append(" ")
             return
         if tag not in UNSEEN:
             self._end_block()
+            self._aside.clear()
         if tag in VOID:
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        if self._open and self._open[-1][0] == "head" and tag not in HEAD:
+            self.handle_endtag("head")
+        article = tag in ("article", "main")
+        if article and self._maybe and not surrounds(names, whole=True):
+            self._skipping, self._maybe = 0, False
         in_article = any(t in ("article", "main") for t, _ in self._open)
         if not self._skipping and (tag in SKIPPED or tag == "header" and not in_article
-                                   or not AROUND.isdisjoint(re.findall(r"[a-z]+", names)) and tag != "body"
+                                   or surrounds(names, whole=article) and tag != "body"
                                    or any(k == "hidden" for k, _ in attrs)):
             self._open.append((tag, None))
             self._skipping = len(self._open)
+            self._maybe = tag == "form" or tag not in SKIPPED and not surrounds(names, whole=True)
         elif self._skipping or tag not in CONTAINERS:
             if tag not in ("p", "li", "dt", "dd", "tr", "option"):  # these may stay open
                 self._open.append((tag, None))
@@ -92,19 +116,22 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag in INLINE:
             self._in_link = self._in_link and tag != "a"
+            if tag in self._aside:
+                del self._aside[len(self._aside) - 1 - self._aside[::-1].index(tag):]
             return
         if tag not in UNSEEN:
             self._end_block()
+            self._aside.clear()
         at = next((k for k in range(len(self._open) - 1, -1, -1) if self._open[k][0] == tag), None)
         if at is not None and (at + 1 >= self._skipping):
             closed = sum(name is not None for _, name in self._open[at:])
             self._path = self._path[:len(self._path) - closed]
             del self._open[at:]
             if len(self._open) < self._skipping:
-                self._skipping = 0
+                self._skipping, self._maybe = 0, False
 
     def handle_data(self, data):
-        if not self._skipping:
+        if not self._skipping and not self._aside:
             self._text.append(data)
             if self._in_link:
                 self._linked += len(data)
@@ -177,9 +204,10 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                .groupBy("host", "path").agg(F.sum("votes").alias("votes")).where("votes > 0")
                .groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best"))
                .select("host", F.col("best.path").alias("winner")))
-    # A host may hold a third of all pages: its pages meet the winner in SHARES tasks.
-    winners = winners.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    pages = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
+    # A row per host: where hosts are few they go to the pages, which then stay where they are.
+    path = join_path(work_dir(pages.sparkSession, "page-hosts"), "winners")
+    winners.write.parquet(path)
+    winners = pages.sparkSession.read.schema("host string, winner string").parquet(path)
     kinds = dict(pages.dtypes)
-    return (pages.join(winners, ["host", "share"], "left").select("page_id", "url", "html", "winner")
+    return (join_small(pages, winners, "host", "left").select("page_id", "url", "html", "winner")
             .mapInArrow(read, f"page_id {kinds['page_id']}, url string, text string"))

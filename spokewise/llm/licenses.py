@@ -95,8 +95,10 @@ def postings(notice: Notice, rarity: dict[str, float], n: int = 3) -> list[tuple
 def _starts(words: Column, marks: Column, notice: Notice, rarity: dict[str, float]) -> Column:
     """Places in ``words`` at which ``notice`` starts; its key phrase is there in full."""
     (rarest, at), *others = postings(notice, rarity)
-    proposed = F.transform(F.filter(marks, lambda m: m["word"] == rarest), lambda m: m["at"] - at)
     key, first = notice.key.split(), notice.key_start
+    # A text may begin within a notice, but not within its key phrase.
+    inside = lambda m: (m["word"] == rarest) & (m["at"] >= at - first)
+    proposed = F.transform(F.filter(marks, inside), lambda m: m["at"] - at)
 
     def fits(start: Column) -> Column:
         near = F.lit(True)

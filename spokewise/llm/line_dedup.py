@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.joins import join_small
 from spokewise.session import join_path, work_dir
 
 _SPACE = b" \t\n\x0b\x0c\r"
@@ -111,12 +112,14 @@ def common_lines(docs: DataFrame, min_chars: int, min_docs: int, batches: int) -
     runs = LineRuns(spark, folder, min_docs)
     for batch in range(batches):
         runs.add(pairs.where(F.col("batch") == batch).select("doc_id", "line"))
-    common = runs.lines().where(F.col("n_docs") >= min_docs).select("line", "last_doc")
-    return (pairs.join(common, "line").where(F.col("doc_id") < F.col("last_doc"))
+    common = join_path(folder, "common")
+    runs.lines().where(F.col("n_docs") >= min_docs).select("line", "last_doc").write.parquet(common)
+    # One line may stand in a third of all documents: where few lines are common they go to the pairs.
+    return (join_small(pairs, spark.read.schema("line binary, last_doc long").parquet(common), "line").where(F.col("doc_id") < F.col("last_doc"))
             .groupBy("doc_id").agg(F.collect_set("line").alias("drop")))
 
 
-def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 3,
+def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 5,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents share.
 

@@ -3,9 +3,9 @@
 Sequences are planned on the histogram of piece lengths, never on the
 pieces.  Patterns are combinations of at most three lengths that fill a
 sequence exactly; non-negative least squares finds how often to repeat each
-pattern so that together they use up the histogram.  The counts are rounded,
-and the pieces left over are packed best-fit by decreasing length, again in
-groups of equal length.  The plan has a size bounded by the sequence length,
+pattern so that together they use up the histogram.  The counts are rounded
+down, short of what was fitted, so that pieces of all lengths are left over;
+these are packed best-fit by decreasing length, again in groups of equal length.  The plan has a size bounded by the sequence length,
 whatever the corpus.  Each piece is then numbered among those of its length
 and looks up its place in the plan.
 
@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from spokewise.llm.tokens import Encoder
 from spokewise.session import work_dir
 
+#: Share of its fitted repeats that each pattern gets; the rest keeps the left-over pieces mixed.
+FITTED_SHARE = 0.7
+
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -80,18 +83,19 @@ def full_patterns(lengths: np.ndarray, size: int) -> np.ndarray:
 def repeat_counts(patterns: np.ndarray, histogram: np.ndarray, steps: int = 300) -> np.ndarray:
     """Non-negative repeats whose total use of lengths is closest to ``histogram``.
 
-    Accelerated projected gradient on the sparse least-squares problem.
+    Long pieces weigh more, as short ones still fit anywhere.  Accelerated
+    projected gradient on the sparse least-squares problem.
     """
-    used = patterns > 0
+    used, weights = patterns > 0, np.arange(len(histogram)) / len(histogram)
     def use(x):
         return np.bincount(patterns.ravel(), (x[:, None] * used).ravel(), len(histogram))
 
     def gradient(x):
-        return (use(x) - histogram)[patterns].__mul__(used).sum(1)
+        return ((weights * (use(x) - histogram))[patterns] * used).sum(1)
 
     probe = np.ones(len(patterns))
     for _ in range(15):  # largest eigenvalue, which bounds the step
-        probe = (use(probe)[patterns] * used).sum(1)
+        probe = ((weights * use(probe))[patterns] * used).sum(1)
         norm = np.linalg.norm(probe) or 1.0
         probe /= norm
     x = y = np.zeros(len(patterns))
@@ -113,18 +117,15 @@ def plan(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     found: list[tuple[tuple[int, ...], int]] = []
     patterns = full_patterns(np.flatnonzero(left), size)
     if len(patterns):
-        exact = np.cumsum(repeat_counts(patterns, histogram.astype(float)))
-        whole = np.diff(np.floor(exact + 0.5), prepend=0).astype(np.int64)
-        for k in np.flatnonzero(whole):
+        whole = (FITTED_SHARE * repeat_counts(patterns, histogram.astype(float))).astype(np.int64)
+        for k in np.argsort(-whole, kind="stable")[:np.count_nonzero(whole)]:
             parts = tuple(int(n) for n in patterns[k] if n)
             times = min(int(whole[k]), *(int(left[n]) // parts.count(n) for n in parts))
             if times:
                 found.append((parts, times))
                 for n in parts:
                     left[n] -= times
-    # With few pieces per length, rounding can cost more than the patterns save.
-    return min(found + _best_fit(left), _best_fit(histogram.astype(np.int64)),
-               key=lambda groups: sum(times for _, times in groups))
+    return found + _best_fit(left)
 
 
 def _best_fit(left: np.ndarray) -> list[tuple[tuple[int, ...], int]]:

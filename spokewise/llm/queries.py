@@ -72,7 +72,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives and list what is read back from them."""
     path = work_dir(spark, "warc")
     warc.write(spark.read.parquet(f"{folder}/pages.parquet"), path, min_revisit_bytes=0)
-    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+):", 1).cast("long")
     return warc.read(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))

@@ -61,7 +61,11 @@ def train_dictionary(docs: DataFrame, encoder: Encoder, width: int, text_col: st
 
 
 def narrow(ids: bytes, width: int) -> bytes:
-    return np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
+    """``ids`` with ``width`` bytes each; raises if one does not fit."""
+    wide = np.frombuffer(ids, "<u4")
+    if width < 4 and wide.size and wide.max() >> 8 * width:
+        raise ValueError(f"token id {wide.max()} needs more than {width} bytes; set width=4")
+    return wide.astype(f"<u{width}").tobytes()
 
 
 def _codec(dictionary: bytes) -> dict:

@@ -55,13 +55,17 @@ class Encoder:
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self._known, self._max_words = _Known(tokenizer), max_words
+        self._tokenizer = Tokenizer.from_file(path)
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known, self._max_words = _Known(self._tokenizer), max_words
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Ids of each text as bytes, in order; a null text has none."""
         for text in texts:
             if len(self._known) > self._max_words:
                 self._known.clear()
-            yield b"".join(map(self._known.__getitem__, _WORD.findall(text or "")))
+            if text and any(token in text for token in self._added):  # a token of its own, whatever its words are
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+                yield struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                yield b"".join(map(self._known.__getitem__, _WORD.findall(text or "")))

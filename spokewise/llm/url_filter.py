@@ -2,8 +2,8 @@
 
 Two Markov models of variable order learn how accepted and rejected URLs are
 spelled; a URL's score is the difference of their log-likelihoods per
-character.  Rejected examples are URLs whose host names a service that a
-corpus should not hold; all others are accepted examples.  The threshold is
+character of host and path.  Rejected examples are URLs whose host or path
+names a service that a corpus should not hold; all others are accepted examples.  The threshold is
 calibrated on a tenth of the URLs that the models have not seen.
 
 Characters fold to 32 classes and contexts have at most three, so the counts
@@ -114,10 +114,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     host, path = split_url(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     terms = "|".join(map(re.escape, rejected_terms))
-    bad = F.col("host").rlike(rf"(^|[.-])({terms})([.-]|$)")
+    whole = F.concat("host", "path")
+    bad = F.lower(whole).rlike(rf"(^|[./_-])({terms})([./_-]|$)")
     examples = urls.where("host != ''").select(
-        "host", bad.alias("bad"), (F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(10)) == 0).alias("held"))
-    tables = _train(examples.where("not held").select("host", "bad"))
+        whole.alias("url"), bad.alias("bad"), (F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(10)) == 0).alias("held"))
+    tables = _train(examples.where("not held").select("url", "bad"))
     ratio = (log_likelihoods(tables[True]) - log_likelihoods(tables[False])).astype(np.float32)
     if not tables[True].any():
         ratio[:] = 0
@@ -127,11 +128,11 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
         return text.map(lambda t: float(ratio[cells(t)].mean()) if t else 0.0)
 
     # Threshold with the fewest mistakes per class on held-out URLs, from a histogram of scores.
-    binned = (examples.where("held").select("bad", F.round(score("host") * 100).cast("int").alias("bin"))
+    binned = (examples.where("held").select("bad", F.round(score("url") * 100).cast("int").alias("bin"))
               .where("bin between -2000 and 2000").groupBy("bad", "bin").agg(F.count(F.lit(1)).alias("n")).collect())
     threshold = calibrate([(r["bin"] / 100, r["bad"], r["n"]) for r in binned])
     by_rule = matching_rule(F.col("host"), F.col("path"), rules)
-    return (urls.withColumn("found", by_rule).withColumn("score", score("host"))
+    return (urls.withColumn("found", by_rule).withColumn("score", score(F.concat("host", "path")))
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.when(F.col("score") > threshold, "block").otherwise("allow"))
                     .alias("verdict"), "score"))

@@ -15,8 +15,9 @@ never lets a payload contain that marker in one piece, as it starts a new
 chunk inside it.
 
 Odd input: a null payload counts as empty, a null URL is left out of the
-record; pages that repeat an id are archived once each; an empty table gives
-an archive without records.
+record; pages that repeat an id are archived each under a record id of its
+own, which names page, payload digest and copy (rows equal in both meet in one
+task to be numbered); an empty table gives an archive without records.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MARKER = "WARC/1.1\r\nWARC-Type: "
@@ -61,19 +62,19 @@ def dechunked(body: bytes) -> bytes:
 
 
 def revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of pages whose payload a page of a larger id has too."""
+    """(page_id, sha1, refers_to) of pages whose payload a page of a larger id has too."""
     narrow = (pages.where(F.octet_length("payload") >= min_bytes)
               .select("page_id", F.sha1("payload").alias("sha1")))
     repeated = (narrow.groupBy("sha1").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").select("sha1", "refers_to"))
     return (narrow.join(repeated, "sha1").where("page_id < refers_to")
-            .select("page_id", "refers_to").distinct())
+            .select("page_id", "sha1", "refers_to").distinct())
 
 
 def write(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes: int = 65_536,
           chunk_bytes: int = 16_384, id_col: str = "page_id", url_col: str = "url",
           html_col: str = "html", date: datetime | None = None) -> None:
-    """Archive ``pages`` as gzipped WARC files under ``path``, a record id for each page id.
+    """Archive ``pages`` as gzipped WARC files under ``path``, a record id for each row.
 
     Payloads of at least ``min_revisit_bytes`` are stored once.
     """
@@ -89,14 +90,16 @@ def write(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for page, url, payload, refers_to, sha1 in zip(*(c.to_pylist() for c in batch.columns)):
-                name = f"<urn:page:{page}>"
+            for page, url, payload, refers_to, sha1, copy in zip(*(c.to_pylist() for c in batch.columns)):
+                name = f"<urn:page:{page}:{sha1}:{copy}>"
+                if copy > 1 and refers_to is None and len(payload) >= min_revisit_bytes:
+                    refers_to = page
                 url = url and re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url)
                 fields = [("WARC-Record-ID", name), ("WARC-Target-URI", url),
                           ("WARC-Payload-Digest", "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode()),
                           ("WARC-Payload-Length", len(payload))]
                 if refers_to is not None:
-                    out.append(record("revisit", [*fields, ("WARC-Refers-To", f"<urn:page:{refers_to}>")], b""))
+                    out.append(record("revisit", [*fields, ("WARC-Refers-To", f"<urn:page:{refers_to}:{sha1}:1>")], b""))
                     continue
                 block = _HTTP + chunked(payload, chunk_bytes)
                 parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
@@ -104,12 +107,13 @@ def write(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes
                 for k, part in enumerate(parts[1:], 2):
                     total = len(block) if k == len(parts) else None
                     out.append(record("continuation", [
-                        ("WARC-Record-ID", f"<urn:page:{page}:segment:{k}>"), ("WARC-Segment-Number", k),
+                        ("WARC-Record-ID", f"{name[:-1]}:segment:{k}>"), ("WARC-Segment-Number", k),
                         ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Total-Length", total)], part))
             yield pa.record_batch([pa.array(out, pa.binary())], names=["record"])
 
-    (pages.join(revisits(pages, min_revisit_bytes), "page_id", "left")
-     .select("page_id", "url", "payload", "refers_to", F.sha1("payload"))
+    copies = Window.partitionBy("page_id", "sha1").orderBy("page_id")
+    (pages.withColumn("sha1", F.sha1("payload")).join(revisits(pages, min_revisit_bytes), ["page_id", "sha1"], "left")
+     .select("page_id", "url", "payload", "refers_to", "sha1", F.row_number().over(copies))
      .mapInArrow(records, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 

@@ -47,7 +47,7 @@ def ids_of(text, end):
 def test_quality(docs, empty, texts):
     rows = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     assert set(rows) == set(texts)
-    assert {k for k, r in rows.items() if r["kept"]} == {1, 2, 3, 11} - {11 if rows[11]["base_failed"] else 0}
+    assert {k for k, r in rows.items() if r["kept"]} == {1, 2, 3}
     assert rows[4]["n_words"] == 0 and rows[4]["base_failed"]
     assert rows[9]["n_repeat_words"] == 90 and rows[1]["n_repeat_words"] == 0
     good = quality.keep_good(docs)
@@ -66,6 +66,27 @@ def test_licenses(spark, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def test_notices_at_the_edges_of_documents(spark):
+    """Made-up documents that begin or end inside each phrase, whichever of its words are common."""
+    notices = [n.words.split() for n in (*licenses.BASE_PHRASES, *licenses.NOTICES)]
+    parts = {" ".join(part) for words in notices for k in range(len(words)) for part in (words[k:], words[:k + 1])}
+    phrases = {n.label: n.words for n in licenses.BASE_PHRASES}
+    for common in ("apache", "license", "cc", "under the mit", ""):
+        rows = [(k, f"{part} applies", 0, "") for k, part in enumerate(sorted(parts))] + [(1000 + k, common, 0, "") for k in range(300)]
+        got = {r["doc_id"]: r for r in licenses.scan(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert len(got) == len(rows)
+        for k, text, *_ in rows:
+            assert got[k]["base_labels"] == ",".join(sorted(label for label, words in phrases.items() if words in text)), text
+
+
+def test_added_tokens_are_those_of_the_tokenizer(spark):
+    made_up = ["<|endoftext|>", "a <|endoftext|>, b", "end<|endoftext|>\n\n <|endoftext|>x", "<|endoftext", "plain text."]
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert [ids + b"\2\0\0\0" for ids in encoder.encode(made_up)] == [ids_of(text, 2).tobytes() for text in made_up]
+    with pytest.raises(ValueError, match="width=4"):
+        token_files.narrow(np.array([1, 65_536], "<u4").tobytes(), 2)
+
+
 def test_packing(docs, empty, texts):
     rows = packing.pack_documents(docs, size=256).collect()
     found, sequences = defaultdict(dict), defaultdict(list)
@@ -91,6 +112,15 @@ def test_plan_holds_the_histogram():
     assert sum(times for _, times in plan) <= 1.01 * lengths.sum() / 256 + 1
 
 
+@pytest.mark.parametrize("times", [1, 50])
+def test_patterns_need_no_more_sequences_than_best_fit(spark, sf001, times):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = packing.pieces(spark.read.parquet(f"{sf001}/documents.parquet"), tokenizer, digest=True).select("length").toPandas()
+    histogram = np.bincount(found["length"], minlength=1025) * times
+    sequences = lambda groups: sum(n for _, n in groups)
+    assert sequences(packing.plan(histogram)) <= sequences(packing._best_fit(histogram))
+
+
 def test_line_dedup(docs, empty, texts):
     rows = {r["row"]["doc_id"]: r for r in line_dedup.drop_common_lines(docs).collect()}
     assert set(rows) == set(texts)
