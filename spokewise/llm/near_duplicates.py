@@ -6,16 +6,17 @@ permutations that belong to the tree.  Those that agree on all tokens share a
 node.  Two sets of similarity J agree on a token with probability J, so similar
 documents tend to stay together and others part.
 
-In every node, all members are compared with up to 64 pivots first, so small
-nodes are compared exhaustively.  What is then not connected with the node's
-largest group are its strays.  A node with few strays is finished by comparing
-each of them with all members outside of its own group; the cost grows with
-the node's size, not with its square.  The members of nodes with many strays go
-on to the next level, where new trees part them by more tokens.  The more tokens,
-the more trees a level has, so that of the pairs that are just similar enough
-at most one in a thousand never meets, however many levels there are.  Nodes
-that are still crowded at the last level are finished in the same way, however
-many strays they have.
+In every node, all members are compared with up to 64 pivots first.  What is
+then not connected with the node's largest group are its strays.  A node with
+few strays, as every small one, is finished by comparing each of them with all
+members outside of its own group.  The members of other nodes go on to the next
+level, where new trees part them by more tokens.  Pivots and strays of a node
+are held in one row that meets each member once, so the work grows with the
+number of members and not with its square.  The more tokens, the more trees a
+level has, so that of the pairs that are just similar enough at most one in a
+thousand never meets, however many levels there are.  Nodes that are still
+crowded at the last level are finished in the same way, with a row for every 64
+of their strays.
 
 Documents with equal sets are one vertex from the start, however many they
 are.  A print of each set, one bit of 512 more minwise hashes, tells which
@@ -35,12 +36,12 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.shingles import mix, shingle_set
@@ -55,9 +56,8 @@ MISSED = 0.001
 MOST_TREES = 1000
 #: Members of a node that all others are compared with first.
 PIVOTS = 64
-#: Nodes with up to this many strays are finished, members of others go on.  Most
-#: pairs of strays are left out by their prints, at a fraction of a microsecond.
-FEW_STRAYS = 1024
+#: Nodes with up to this many strays are finished, members of others go on.
+FEW_STRAYS = 64
 #: Minwise hashes in a print, which keeps one bit of each.
 PRINT_HASHES = 512
 
@@ -146,23 +146,23 @@ def _next_nodes(ids: DataFrame, texts: DataFrame, words: int, level: int, percen
             .select("id", "text").mapInArrow(choose, "id long, node long"))
 
 
-def _differing():
-    """How many bits of the prints in columns print and print_2 differ."""
-    bits = [F.bit_count(F.get("print", F.lit(k)).bitwiseXOR(F.get("print_2", F.lit(k))))
-            for k in range(PRINT_HASHES // 64)]
-    return sum(bits[1:], bits[0])
-
-
 def _expected(percent: int, deviations: int) -> int:
     """Differing bits expected at a similarity of ``percent``, plus standard deviations."""
     apart = (1 - percent / 100) / 2
     return math.ceil(PRINT_HASHES * apart + deviations * math.sqrt(PRINT_HASHES * apart * (1 - apart)))
 
 
-def _plausible(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sizes n, n_2 and prints allow the similarity, with ``differing``."""
-    return (pairs.where(100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
-            .withColumn("differing", _differing()).where(F.col("differing") <= _expected(percent, 4)))
+def plausible(others: Column, percent: int, wanted: Callable[[Column], Column]) -> Column:
+    """(differing, id) of the ``wanted`` ones of an array of documents whose sizes and
+    prints allow the similarity with the row's own ``n`` and ``print``."""
+    def compared(other: Column) -> Column:
+        bits = [F.bit_count(F.get("print", F.lit(k)).bitwiseXOR(F.get(other["print"], F.lit(k))))
+                for k in range(PRINT_HASHES // 64)]
+        return F.struct(sum(bits[1:], bits[0]).alias("differing"), other["id"].alias("id"))
+
+    sizes = lambda other: 100 * F.least("n", other["n"]) >= percent * F.greatest("n", other["n"])
+    close = F.transform(F.filter(others, lambda other: wanted(other) & sizes(other)), compared)
+    return F.filter(close, lambda found: found["differing"] <= _expected(percent, 4))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -233,15 +233,17 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
     for level in itertools.count():
         last = tree_count(level + 1, percent) > MOST_TREES
         here = in_groups(members)
-        pivots = (here.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)))
-                  .agg(F.min(F.struct(*facts, "component")).alias("p"))
-                  .select("node", *[F.col(f"p.{c}").alias(f"{c}_2") for c in (*facts, "component")]))
-        near = _plausible(here.join(pivots, "node").where("component != component_2"), percent)
-        unlikely = F.col("differing") > _expected(percent, 0)
-        best = near.groupBy("id").agg(F.min(F.struct(unlikely, "id_2")).alias("first"),
-                                      F.min(F.struct("differing", "id_2")).alias("closest"))
+        member = F.struct(*facts, "component")
+        pivots = (here.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(PIVOTS))).agg(F.min(member).alias("pivot"))
+                  .groupBy("node").agg(F.collect_list("pivot").alias("pivots")))
+        near = here.join(pivots, "node").select("id", plausible(
+            F.col("pivots"), percent, lambda other: F.col("component") != other["component"]).alias("near"))
+        unlikely = lambda found: F.struct(found["differing"] > _expected(percent, 0), found["id"].alias("id_2"))
+        best = near.where(F.size("near") > 0).groupBy("id").agg(
+            F.min(F.array_min(F.transform("near", unlikely))).alias("first"),
+            F.min(F.array_min("near")).alias("closest"))
         links = links.unionByName(similar(
-            best.select("id", F.explode(F.array("first.id_2", "closest.id_2")).alias("id_2")), f"pivots-{level}"))
+            best.select("id", F.explode(F.array("first.id_2", "closest.id")).alias("id_2")), f"pivots-{level}"))
         parts = stored(connected_components(vertices, links), f"groups-{level}")
 
         here = in_groups(members)
@@ -251,11 +253,13 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
             .select("node", F.col("main.component").alias("main"),
                     (F.col("all") - F.col("main.in_group")).alias("strays")).where("strays > 0"), f"nodes-{level}")
         ready = here.join(nodes if last else nodes.where(F.col("strays") <= few_strays), "node")
-        strays = (ready.where("component != main")
-                  .select("node", *[F.col(c).alias(f"{c}_2") for c in (*facts, "component")]))
-        links = links.unionByName(similar(_plausible(
-            ready.join(strays, "node").where("component != component_2 and (component = main or id < id_2)"),
-            percent), f"strays-{level}"))
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("strays") / FEW_STRAYS))
+        strays = ready.where("component != main").groupBy("node", part).agg(F.collect_list(member).alias("others"))
+        apart = lambda other: (F.col("component") != other["component"]) & (
+            (F.col("component") == F.col("main")) | (F.col("id") < other["id"]))
+        links = links.unionByName(similar(
+            ready.join(strays.select("node", "others"), "node")
+            .select("id", F.explode(plausible(F.col("others"), percent, apart)["id"]).alias("id_2")), f"strays-{level}"))
         crowded = nodes.where(F.col("strays") > few_strays).select("node")
         if last or crowded.isEmpty():
             break
@@ -273,6 +277,9 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, of one document per group."""
+    """The rows of ``docs``, all columns unchanged, of one document per group.
+
+    Rows that repeat the id of a document that stays all stay.
+    """
     extra = group(docs, words, percent, id_col, text_col).where("not kept")
     return docs.join(extra.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti")

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spokewise.llm import decontaminate, licenses, line_dedup, near_duplicates, packing, quality, token_files
@@ -219,9 +220,10 @@ def test_prints_leave_similar_pairs_in(spark):
     """Random sets with a similarity of exactly four fifths."""
     sets = np.random.default_rng(2).integers(0, 1 << 63, (6000, 200), np.uint64)
     marks = lambda x: near_duplicates.fingerprint(near_duplicates.minwise(x, near_duplicates._PRINT_FACTORS)).tolist()
-    rows = [(180, 180, marks(x[:180]), marks(np.delete(x, slice(160, 180)))) for x in sets]
-    pairs = spark.createDataFrame(rows, "n long, n_2 long, print array<long>, print_2 array<long>")
-    assert near_duplicates._plausible(pairs, 80).count() >= len(rows) - 2
+    rows = [(180, marks(x[:180]), [(7, 180, marks(np.delete(x, slice(160, 180))))]) for x in sets]
+    pairs = spark.createDataFrame(rows, "n long, print array<long>, others array<struct<id: long, n: long, print: array<long>>>")
+    found = near_duplicates.plausible(F.col("others"), 80, lambda other: F.lit(True))
+    assert pairs.where(F.size(found) == 1).count() >= len(rows) - 2
 
 
 def test_crowded_nodes_over_several_levels(spark, monkeypatch):
