@@ -6,7 +6,9 @@ permutations that belong to the tree.  Those that agree on all tokens share a
 node.  Two sets of similarity J agree on a token with probability J, so similar
 documents tend to stay together and others part.
 
-In every node, all members are compared with up to 64 pivots first.  What is
+In every node, all members are compared with up to 64 pivots first, and in
+larger nodes with the members closest to all pivots: copies that each changed
+one text in another way are similar to that text, not to each other.  What is
 then not connected with the node's largest group are its strays.  A node with
 few strays, as every small one, is finished by comparing each of them with all
 members outside of its own group.  The members of other nodes go on to the next
@@ -19,7 +21,7 @@ crowded at the last level are finished in the same way, with a row for every 64
 of their strays.
 
 Documents with equal sets are one vertex from the start, however many they
-are.  A print of each set, one bit of 512 more minwise hashes, tells which
+are.  A print of each set, one bit of 1024 more minwise hashes, tells which
 pairs differ far more than similar sets do; these are left out (fewer than one
 pair in ten thousand of J = 0.8, hardly any of closer ones).  Of its pivots, each document
 is confirmed against the first that is probably similar and the closest one;
@@ -56,10 +58,12 @@ MISSED = 0.001
 MOST_TREES = 1000
 #: Members of a node that all others are compared with first.
 PIVOTS = 64
+#: Members of a larger node that are closest to its pivots and are compared with all others, too.
+HUBS = 8
 #: Nodes with up to this many strays are finished, members of others go on.
-FEW_STRAYS = 64
+FEW_STRAYS = 512
 #: Minwise hashes in a print, which keeps one bit of each.
-PRINT_HASHES = 512
+PRINT_HASHES = 1024
 
 
 def odd_factors(seeds: np.ndarray, seed: int) -> np.ndarray:
@@ -152,14 +156,16 @@ def _expected(percent: int, deviations: int) -> int:
     return math.ceil(PRINT_HASHES * apart + deviations * math.sqrt(PRINT_HASHES * apart * (1 - apart)))
 
 
+def _differing(print_: Column) -> Column:
+    """How many bits of ``print_`` differ from the row's own ``print``."""
+    bits = [F.bit_count(F.get("print", F.lit(k)).bitwiseXOR(F.get(print_, F.lit(k)))) for k in range(PRINT_HASHES // 64)]
+    return sum(bits[1:], bits[0])
+
+
 def plausible(others: Column, percent: int, wanted: Callable[[Column], Column]) -> Column:
     """(differing, id) of the ``wanted`` ones of an array of documents whose sizes and
     prints allow the similarity with the row's own ``n`` and ``print``."""
-    def compared(other: Column) -> Column:
-        bits = [F.bit_count(F.get("print", F.lit(k)).bitwiseXOR(F.get(other["print"], F.lit(k))))
-                for k in range(PRINT_HASHES // 64)]
-        return F.struct(sum(bits[1:], bits[0]).alias("differing"), other["id"].alias("id"))
-
+    compared = lambda other: F.struct(_differing(other["print"]).alias("differing"), other["id"].alias("id"))
     sizes = lambda other: 100 * F.least("n", other["n"]) >= percent * F.greatest("n", other["n"])
     close = F.transform(F.filter(others, lambda other: wanted(other) & sizes(other)), compared)
     return F.filter(close, lambda found: found["differing"] <= _expected(percent, 4))
@@ -236,6 +242,13 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
         member = F.struct(*facts, "component")
         pivots = (here.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(PIVOTS))).agg(F.min(member).alias("pivot"))
                   .groupBy("node").agg(F.collect_list("pivot").alias("pivots")))
+        far = F.aggregate("pivots", F.lit(0), lambda total, pivot: total + _differing(pivot["print"]))
+        hubs = (here.where(F.col("size") > PIVOTS).join(pivots, "node")
+                .groupBy("node", F.pmod(F.xxhash64("id"), F.lit(HUBS))).agg(F.min(F.struct(far.alias("far"), member.alias("hub"))).alias("best"))
+                .groupBy("node").agg(F.collect_list("best.hub").alias("hubs")))
+        pivots = stored(pivots.join(hubs, "node", "left").select(
+            "node", F.when(F.col("hubs").isNull(), F.col("pivots")).otherwise(F.concat("pivots", "hubs")).alias("pivots")),
+            f"compared-{level}")
         near = here.join(pivots, "node").select("id", plausible(
             F.col("pivots"), percent, lambda other: F.col("component") != other["component"]).alias("near"))
         unlikely = lambda found: F.struct(found["differing"] > _expected(percent, 0), found["id"].alias("id_2"))
@@ -253,13 +266,15 @@ def group(docs: DataFrame, words: int = 5, percent: int = 80,
             .select("node", F.col("main.component").alias("main"),
                     (F.col("all") - F.col("main.in_group")).alias("strays")).where("strays > 0"), f"nodes-{level}")
         ready = here.join(nodes if last else nodes.where(F.col("strays") <= few_strays), "node")
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("strays") / FEW_STRAYS))
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("strays") / PIVOTS))
         strays = ready.where("component != main").groupBy("node", part).agg(F.collect_list(member).alias("others"))
         apart = lambda other: (F.col("component") != other["component"]) & (
             (F.col("component") == F.col("main")) | (F.col("id") < other["id"]))
-        links = links.unionByName(similar(
-            ready.join(strays.select("node", "others"), "node")
-            .select("id", F.explode(plausible(F.col("others"), percent, apart)["id"]).alias("id_2")), f"strays-{level}"))
+        found = (ready.join(strays.select("node", "others"), "node")
+                 .select("id", plausible(F.col("others"), percent, apart)["id"].alias("others")).where(F.size("others") > 0))
+        if not last:  # few strays in each of a few nodes: leave out those met before
+            found = found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others"))
+        links = links.unionByName(similar(found.select("id", F.explode("others").alias("id_2")), f"strays-{level}"))
         crowded = nodes.where(F.col("strays") > few_strays).select("node")
         if last or crowded.isEmpty():
             break
