@@ -1,105 +1,158 @@
 """Keyed Parquet tables that take merges instead of full rewrites.
 
-A :class:`KeyedTable` is partitioned by ranges of a numeric key
+A :class:`KeyedTable` is cut into ranges of a numeric key
 (``key_range = floor(key / range_size)``).  Order ids ascend with time, so
 a batch of changed orders touches few ranges, and a merge reads and
-rewrites only those: the new contents of the touched ranges are computed,
-materialised with a reliable checkpoint (which also cuts the plan's link
-to the files about to be replaced) and written with dynamic partition
-overwrite.  A range left empty is overwritten with a marker row that
-readers skip, so no file is ever deleted.  Every merge is idempotent —
-the rows a batch yields do not depend on whether it was applied before —
-so a run that stops half-way is repaired by running it again.
+rewrites only those.  Every merge writes the new contents of its ranges
+into a folder of its own, which counts once Spark has marked it complete;
+a range is read from the latest complete merge that wrote it.  A run that
+stops half-way therefore leaves the table as it was.  Merges are idempotent
+as well — the rows a batch yields do not depend on whether it was applied
+before — so running the batch again completes it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import utc_wall_clock
 from spokewise.operators.current import latest_orders
-from spokewise.session import checkpoint_dir, join_path, list_dir, path_exists
+from spokewise.session import delete_path, join_path, list_dir, path_exists
 
 RANGE_COL = "key_range"
 DEFAULT_RANGE_SIZE = 100_000
 
 
 class KeyedTable:
-    """A Parquet table at ``path`` partitioned by ranges of ``range_key``."""
+    """A Parquet table at ``path``, stored by ranges of ``range_key``.
+
+    Rows without a ``range_key`` are not kept.  Any number of readers may run
+    beside one writer.  Copies of a range that a later merge has replaced are
+    removed during the writer's next merge if this object wrote them; those
+    of earlier runs stay until someone removes what :meth:`superseded` lists.
+    """
 
     def __init__(self, spark: SparkSession, path: str, range_key: str,
                  range_size: int = DEFAULT_RANGE_SIZE):
         self.spark, self.path, self.range_key, self.range_size = spark, path, range_key, range_size
+        self._merges: dict[str, list[int]] = {}   # ranges in each complete merge
+        self._own: set[str] = set()               # merges written by this object
 
     def _with_range(self, df: DataFrame) -> DataFrame:
         return df.withColumn(RANGE_COL, F.floor(F.col(self.range_key) / self.range_size).cast("long"))
 
+    def _folder(self, merge: str, key_range: int) -> str:
+        return join_path(self.path, merge, f"{RANGE_COL}={key_range}")
+
+    def _ranges(self) -> dict[int, str]:
+        """The folder that holds each range now."""
+        for merge, _ in list_dir(self.spark, self.path):
+            if merge.startswith("merge=") and merge not in self._merges:
+                inside = [name for name, _ in list_dir(self.spark, join_path(self.path, merge))]
+                if "_SUCCESS" in inside:
+                    self._merges[merge] = [int(name.split("=")[1]) for name in inside
+                                           if name.startswith(f"{RANGE_COL}=")]
+        return {r: self._folder(merge, r) for merge in sorted(self._merges) for r in self._merges[merge]}
+
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return bool(self._ranges())
 
     def _live(self, df: DataFrame) -> DataFrame:
         """Rows that are not range markers (a marker has a NULL range key)."""
         return df.where(F.col(self.range_key).isNotNull())
 
     def read(self) -> DataFrame:
-        """Current contents, without the range column."""
-        return self._live(self.spark.read.parquet(self.path)).drop(RANGE_COL)
+        """Current contents."""
+        return self._live(self.spark.read.parquet(*self._ranges().values()))
 
     def _read_ranges(self, ranges: list[int]) -> DataFrame:
-        return self._live(self.spark.read.parquet(self.path).where(F.col(RANGE_COL).isin(ranges)))
+        stored = self._ranges()
+        folders = [stored[r] for r in ranges if r in stored]
+        if folders:
+            return self._live(self.spark.read.parquet(*folders))
+        return self.spark.read.parquet(next(iter(stored.values()))).where(F.lit(False))
 
-    def _ranges_of(self, keys: DataFrame) -> list[int]:
+    def ranges_of(self, keys: DataFrame) -> list[int]:
         """Range numbers holding the ``range_key`` values of ``keys``."""
-        return sorted(r[0] for r in self._with_range(keys.select(self.range_key))
+        return sorted(r[0] for r in self._with_range(self._live(keys.select(self.range_key)))
                       .select(RANGE_COL).distinct().collect())
 
+    def within(self, ranges: list[int]) -> Column:
+        """Whether a row's ``range_key`` lies in the given sorted ranges, as
+        comparisons that a Parquet scan can test on its statistics."""
+        spans: list[list[int]] = []
+        for r in ranges:
+            if spans and spans[-1][1] == r:
+                spans[-1][1] = r + 1
+            else:
+                spans.append([r, r + 1])
+        inside = F.lit(False)
+        for first, end in spans:
+            key = F.col(self.range_key)
+            inside = inside | ((key >= first * self.range_size) & (key < end * self.range_size))
+        return inside
+
     def read_for(self, keys: DataFrame) -> DataFrame:
         """Rows whose ``range_key`` appears in ``keys``, reading only the
-        ranges that hold them (partition pruning)."""
-        ranges = self._ranges_of(keys)
-        rows = self._read_ranges(ranges) if ranges else self._read_ranges([-1])
+        ranges that hold them."""
         key = keys.select(self.range_key).distinct()
-        return rows.drop(RANGE_COL).join(key, self.range_key, "left_semi")
+        return self._read_ranges(self.ranges_of(keys)).join(key, self.range_key, "left_semi")
+
+    def superseded(self) -> list[str]:
+        """Folders of ranges that a later merge has replaced."""
+        current = set(self._ranges().values())
+        stored = [self._folder(merge, r) for merge, ranges in self._merges.items() for r in ranges]
+        return [folder for folder in stored if folder not in current]
+
+    def _remove_own_superseded(self) -> None:
+        replaced = set(self.superseded())
+        for merge in self._own:
+            for r in [r for r in self._merges[merge] if self._folder(merge, r) in replaced]:
+                delete_path(self.spark, self._folder(merge, r))
+                self._merges[merge].remove(r)
+
+    def _write(self, rows: DataFrame, ranges: list[int]) -> None:
+        """Make ``rows`` the whole contents of ``ranges`` in one step."""
+        self._remove_own_superseded()
+        taken = [int(name.split("=")[1]) for name, _ in list_dir(self.spark, self.path)
+                 if name.startswith("merge=")]
+        merge = f"merge={max(taken, default=0) + 1:012d}"
+        # A marker row per range, which readers skip, stands for ranges left empty.
+        markers = self.spark.createDataFrame([(r,) for r in ranges], f"{RANGE_COL} long").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields], RANGE_COL)
+        (self._with_range(self._live(rows)).unionByName(markers).hint("rebalance", RANGE_COL)
+         .write.partitionBy(RANGE_COL).parquet(join_path(self.path, merge)))
+        self._ranges()
+        self._own.add(merge)
 
     def create(self, df: DataFrame) -> None:
-        """Write the table from scratch, replacing any earlier one."""
-        self._with_range(df).write.mode("overwrite").partitionBy(RANGE_COL).parquet(self.path)
+        """Replace the whole contents by ``df``, which may come from the table
+        itself: ``create(read())`` gathers the ranges of many merges in one."""
+        self._write(df, sorted({0, *self._ranges()}))
 
     def merge(self, touched: DataFrame,
               rewrite: Callable[[DataFrame], DataFrame],
               empty: DataFrame | None = None) -> int:
         """Rewrite the ranges holding any ``range_key`` value of ``touched``.
 
-        ``rewrite`` receives the current rows of those ranges (range column
-        dropped) and returns their new rows; returns the ranges rewritten.
-        Before the table exists it receives ``empty`` (a frame with the
-        table's columns and no rows).
+        ``rewrite`` receives the current rows of those ranges and returns
+        their new rows; returns the number of ranges rewritten.  Before the
+        table exists it receives ``empty`` (a frame with the table's columns
+        and no rows).
         """
-        checkpoint_dir(self.spark)
-        ranges = self._ranges_of(touched)
+        ranges = self.ranges_of(touched)
         if not ranges:
             return 0
         if self.exists():
-            current = self._read_ranges(ranges).drop(RANGE_COL)
+            current = self._read_ranges(ranges)
         elif empty is not None:
             current = empty.limit(0)
         else:
             raise ValueError(f"no table at {self.path} and no empty frame given")
-        new = self._with_range(rewrite(current)).checkpoint(eager=True)
-        kept = {r[0] for r in new.select(RANGE_COL).distinct().collect()}
-        emptied = [r for r in ranges if r not in kept]
-        if emptied:
-            # An emptied range is overwritten with one marker row (NULL range
-            # key) that readers skip; nothing is deleted.
-            marker = self.spark.createDataFrame([(r,) for r in emptied], f"{RANGE_COL} long")
-            fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in new.schema.fields
-                    if f.name != RANGE_COL]
-            new = new.unionByName(marker.select(*fill, RANGE_COL))
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RANGE_COL).parquet(self.path))
+        self._write(rewrite(current), ranges)
         return len(ranges)
 
     def replace_rows(self, changed_keys: DataFrame, new_rows: DataFrame,
@@ -198,7 +251,7 @@ class WatermarkedStage:
             upsert_latest_orders(self.table, rows)
         else:
             cols = [c for c in rows.columns if c != "order_id"]
-            self.table.create(latest_orders(rows, cols).checkpoint(eager=True))
+            self.table.create(latest_orders(rows, cols))
         self._store_mark(int(stats["m"]))
         rows.unpersist()
         return int(stats["n"])

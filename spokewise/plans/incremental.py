@@ -9,7 +9,7 @@ from spokewise.operators import star
 from spokewise.operators.current import latest_orders
 from spokewise.operators.incremental import (KeyedTable, upsert_latest_orders,
                                              upsert_rows)
-from spokewise.session import join_path
+from spokewise.session import checkpoint_dir, join_path
 from spokewise.sources.tables import Staging
 
 
@@ -21,12 +21,13 @@ class IncrementalSalesFact:
     batch first merges into those headers; then, for every order in the
     batch, its fact lines are replaced by the lines its newest version
     yields under the sales-fact rules (none if it yields none).  Both
-    tables are partitioned by order-id range, so a batch rewrites only the
+    tables are stored by order-id range, so a batch rewrites only the
     ranges it touches; merging a batch again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, staging: Staging,
                  range_size: int = 100_000):
+        checkpoint_dir(spark)
         self.spark, self.staging = spark, staging
         # The catalog lookup is small and static across batches: build it once.
         self.lookup = star.product_dim(staging.products, staging.brands,
@@ -34,16 +35,16 @@ class IncrementalSalesFact:
         self.headers = KeyedTable(spark, join_path(root, "order_headers"), "order_id", range_size)
         self.fact = KeyedTable(spark, join_path(root, "sales_fact"), "order_id", range_size)
 
-    def _lines_for(self, headers: DataFrame) -> DataFrame:
+    def _lines_for(self, headers: DataFrame, items: DataFrame | None = None) -> DataFrame:
         s = self.staging
-        return star.sales_fact(headers, s.items, s.customers, s.stores, s.products,
+        return star.sales_fact(headers, s.items if items is None else items, s.customers, s.stores, s.products,
                                s.brands, s.categories, product_lookup=self.lookup)
 
     def initial_load(self, orders: DataFrame) -> None:
         """Build both tables from a first set of header rows."""
         cols = [c for c in orders.columns if c != "order_id"]
-        self.headers.create(latest_orders(orders, cols).checkpoint(eager=True))
-        self.fact.create(self._lines_for(self.headers.read()).checkpoint(eager=True))
+        self.headers.create(latest_orders(orders, cols))
+        self.fact.create(self._lines_for(self.headers.read()))
 
     def merge_batch(self, batch: DataFrame) -> None:
         """Apply one batch of header rows (any versions, any order)."""
@@ -51,7 +52,9 @@ class IncrementalSalesFact:
         upsert_latest_orders(self.headers, batch)
         changed = batch.select("order_id").distinct()
         newest = self.headers.read_for(changed)
-        lines = self._lines_for(newest).checkpoint(eager=True)
+        # Only the staged lines in the key ranges of the changed orders are read.
+        items = self.staging.items.where(self.fact.within(self.fact.ranges_of(changed)))
+        lines = self._lines_for(newest, items).checkpoint(eager=True)
         self.fact.replace_rows(changed, lines, ["order_id"])
         batch.unpersist()
 

@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators.current import latest_orders
-from spokewise.operators.incremental import KeyedTable, WatermarkedStage, upsert_latest_orders
+from spokewise.operators.incremental import KeyedTable, WatermarkedStage, upsert_latest_orders, upsert_rows
 from tests.minidata import ORDERS_SCHEMA
 
 T = dt.datetime(2020, 1, 1)
@@ -36,6 +37,58 @@ def test_replace_rows_empties_ranges(spark, tmp_path):
     assert sorted(table.read().collect()) == [(1, "a")]
 
 
+def stop_after_some_files(spark, path):
+    """Leave what a merge leaves that stopped while moving its files into place."""
+    folder = path / "merge=000000000099" / "key_range=0"
+    spark.createDataFrame([(1, "half")], "k long, v string").write.parquet(str(folder))
+
+
+def test_stopped_merge_loses_nothing(spark, tmp_path):
+    rows = [(1, "a"), (2, "b"), (15, "c")]
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", range_size=10)
+    table.create(spark.createDataFrame(rows, "k long, v string"))
+    stop_after_some_files(spark, tmp_path / "t")
+    later = KeyedTable(spark, str(tmp_path / "t"), "k", range_size=10)
+    assert sorted(map(tuple, later.read().collect())) == rows
+    upsert_rows(later, spark.createDataFrame([(1, "new")], "k long, v string"), ["k"])
+    assert sorted(map(tuple, later.read().collect())) == [(1, "new"), (2, "b"), (15, "c")]
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", range_size=10)
+    table.create(spark.createDataFrame([(1, "a"), (15, "b")], "k long, v string"))
+    failing = F.when(F.col("k") == 15, F.raise_error(F.lit("stopped"))).otherwise(F.col("v"))
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(table.read(), lambda current: current.withColumn("v", failing.cast("string")))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (15, "b")]
+
+
+def test_replaced_ranges(spark, tmp_path):
+    """Replaced copies go if the same object wrote them; those of earlier runs are listed."""
+    change = lambda v: spark.createDataFrame([(1, v), (None, "no key")], "k long, v string")
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", range_size=10)
+    table.create(spark.createDataFrame([(1, "a"), (15, "b")], "k long, v string"))
+    for v in "cde":
+        upsert_rows(table, change(v), ["k"])
+    assert len(table.superseded()) == 1
+    later = KeyedTable(spark, str(tmp_path / "t"), "k", range_size=10)
+    for v in "fg":
+        upsert_rows(later, change(v), ["k"])
+    assert len(later.superseded()) == 3
+    later.create(later.read())
+    assert sorted(map(tuple, later.read().collect())) == [(1, "g"), (15, "b")]
+    later.create(later.read().limit(0))
+    assert later.read().columns == ["k", "v"] and later.read().count() == 0
+
+
+def test_merge_reads_lines_of_changed_ranges_only(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", range_size=10)
+    spark.range(100).withColumnRenamed("id", "k").write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines")).where(table.within([-1, 2, 3, 7]))
+    assert "GreaterThanOrEqual(k,20)" in lines._jdf.queryExecution().toString()
+    assert sorted(r["k"] for r in lines.collect()) == [*range(20, 40), *range(70, 80)]
+
+
 def test_watermark_resumes(spark, tmp_path):
     stage = WatermarkedStage(spark, str(tmp_path / "s"), range_size=2)
     first = orders(spark, [(1, 10, 0), (2, 20, 1)])
