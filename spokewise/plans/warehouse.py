@@ -3,6 +3,8 @@ stages, source discovery and CSV input and output."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -195,12 +197,12 @@ def csv_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def stage_csv_folder(spark: SparkSession, csv_dir: str, staging_dir: str,
-                     multi_line: bool = False) -> DataFrame:
+                     multi_line: Collection[str] = ()) -> DataFrame:
     """Stage every ``*.csv`` of a folder (header, inferred types) as
     ``<staging_dir>/<stem>.parquet``; report rows staged per table.
 
-    ``multi_line`` accepts line breaks in quoted values, at the price of one
-    task per file."""
+    ``multi_line`` names the tables whose quoted values may hold line breaks,
+    at the price of one task per file."""
     rows = []
     for stem, df in sorted(csv.read_csv_folder(spark, csv_dir, multi_line=multi_line).items()):
         wh_rows = _write_counted(df, join_path(staging_dir, f"{stem}.parquet"))
@@ -213,7 +215,7 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def csv_folder_summary(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> DataFrame:
+def csv_folder_summary(spark: SparkSession, csv_dir: str, multi_line: Collection[str] = ()) -> DataFrame:
     """(table_name, row_count, column_count) of every ``*.csv`` entry."""
     rows = [(stem, df.count(), len(df.columns))
             for stem, df in sorted(csv.read_csv_folder(spark, csv_dir, multi_line=multi_line).items())]

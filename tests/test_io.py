@@ -31,6 +31,20 @@ def test_inferred_types_drop_leading_zeros(spark, tmp_path):
     assert back["zip"] == 512
 
 
+def test_only_named_tables_are_read_whole(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n')
+    (tmp_path / "lines.csv").write_text("id,n\n" + "".join(f"{k},{k % 7}\n" for k in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        tables = csv.read_csv_folder(spark, str(tmp_path), multi_line={"notes"})
+        assert tables["notes"].first()["note"] == "two\nlines"
+        assert tables["lines"].rdd.getNumPartitions() > 1
+        assert tables["lines"].count() == 50_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_staged_name_collision_refused(spark, tmp_path):
     rows = [("a", "b_c", "BASE TABLE"), ("a_b", "c", "BASE TABLE"), ("s", "t", "BASE TABLE"),
             ("s", "v", "VIEW"), ("s", "u", "base table")]
