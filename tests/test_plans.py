@@ -1,6 +1,7 @@
 """Physical-plan checks: no Python in the warehouse plans, no global
 NTILE window, pruned scans."""
 
+from spokewise.operators import current
 from spokewise.plans import rfm, star
 
 
@@ -18,3 +19,12 @@ def test_rfm_scores_without_global_ntile(spark, sf0001):
     plan = plan_text(rfm.rfm_fact(spark, sf0001))
     assert "ntile" not in plan.lower()
     assert "Python" not in plan
+
+
+def test_partitions_follow_the_number_of_lines(spark, monkeypatch):
+    """A task of the fact holds a bounded number of lines, however many there are."""
+    monkeypatch.setattr(current, "FEW_LINES", 100)
+    monkeypatch.setattr(current, "LINES_PER_TASK", 50)
+    lines = spark.range(1000).selectExpr("id AS order_id", "1 AS item_id")
+    assert current.current_lines(lines.unionAll(lines), prepartition=True).rdd.getNumPartitions() == 40
+    assert current.current_lines(lines.unionAll(lines), prepartition=True).count() == 1000
