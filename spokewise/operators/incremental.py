@@ -166,6 +166,32 @@ class KeyedTable:
         return self.merge(touched, rewrite, empty=new_rows)
 
 
+class BatchLog:
+    """A Parquet table that only grows: every batch of rows has a folder of its
+    own, named for its number, which counts once Spark has marked it complete.
+    Writing a batch again replaces an attempt that stopped half-way."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _folder(self, number: int) -> str:
+        return join_path(self.path, f"batch={number}")
+
+    def batches(self) -> list[int]:
+        """Numbers of the complete batches, in order."""
+        numbers = (int(name.split("=")[1]) for name, _ in list_dir(self.spark, self.path)
+                   if name.startswith("batch="))
+        return sorted(n for n in numbers if path_exists(self.spark, join_path(self._folder(n), "_SUCCESS")))
+
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Store ``rows`` as a batch; each row carries its number as ``batch``."""
+        rows.withColumn("batch", F.lit(number).cast("long")).write.mode("overwrite").parquet(self._folder(number))
+
+    def read(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, of which there is at least one."""
+        return self.spark.read.parquet(*[self._folder(n) for n in numbers])
+
+
 def upsert_latest_orders(table: KeyedTable, changes: DataFrame) -> int:
     """Merge order header versions: per order_id the version with the
     greatest updated_at wins, new orders are inserted, copies count once."""
@@ -275,5 +301,5 @@ def utc_day(ts_col: str):
     return utc_wall_clock(ts_col).cast("date")
 
 
-__all__ = ["KeyedTable", "WatermarkedStage", "upsert_latest_orders", "upsert_rows",
+__all__ = ["BatchLog", "KeyedTable", "WatermarkedStage", "upsert_latest_orders", "upsert_rows",
            "before", "utc_month", "utc_day"]

@@ -3,16 +3,15 @@ current while order header versions stream in.
 
 Each micro-batch (``foreachBatch``) is applied in four idempotent steps:
 
-1. the fact lines of the batch's orders as they stand are journaled under
-   the batch id — once; a replay reuses the journal;
-2. headers and fact lines of those orders are merged
-   (:class:`~spokewise.plans.incremental.IncrementalSalesFact`): the newest
+1. the batch's header versions and their fact lines are stored under the batch
+   id (:class:`~spokewise.plans.incremental.IncrementalSalesFact`): the newest
    version wins, older or repeated versions change nothing;
-3. aggregate deltas, new lines minus journaled lines, are added to the
-   (order_date, store_id) and (customer_id, order_date) tables, each row
-   remembering the last batch applied to it;
-4. per-customer metrics are recomputed from the customer-day rows of the
-   customers touched.
+2. the change that this makes per customer, day and store — new lines minus the
+   lines that they replace — is stored under the batch id;
+3. its sums per (order_date, store_id) are added to the store-day table, each
+   row remembering the last batch applied to it;
+4. per-customer metrics are recomputed from the stored changes of the customers
+   touched.
 
 The stream's checkpoint records which files were read, so a stopped job
 resumes without losing or repeating rows; no event-time watermark is set,
@@ -24,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.operators.incremental import KeyedTable, apply_deltas
+from spokewise.operators.incremental import BatchLog, KeyedTable, apply_deltas
 from spokewise.plans.incremental import IncrementalSalesFact
 from spokewise.session import join_path, path_exists
 from spokewise.sources.tables import Staging
@@ -36,25 +35,21 @@ def _day_number(col: str = "order_date"):
     return F.datediff(F.col(col), F.lit("1970-01-01").cast("date"))
 
 
-def _contributions(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: orders with lines, revenue (NULL amounts as 0) and the
-    number of non-NULL amounts."""
-    per_order = lines.groupBy(*keys, "order_id").agg(
-        F.sum("sales_amount").alias("revenue"), F.count("sales_amount").alias("amounts"))
-    return per_order.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,6)").alias("revenue"),
-        F.sum("amounts").cast("long").alias("amounts"))
+def _order_totals(lines: DataFrame, sign: int) -> DataFrame:
+    """Per order with lines: 1, its revenue (NULL amounts as 0) and the number
+    of its non-NULL amounts, each times ``sign``."""
+    totals = lines.groupBy("order_id", "order_date", "store_id", "customer_id").agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("revenue"), F.count("sales_amount").alias("amounts"))
+    return totals.select("order_date", "store_id", "customer_id", F.lit(sign).alias("orders"),
+                         (F.col("revenue") * sign).cast("decimal(38,6)").alias("revenue"),
+                         (F.col("amounts") * sign).alias("amounts"))
 
 
-def _delta(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
-    neg = old.select(*keys, (-F.col("orders")).alias("orders"),
-                     (-F.col("revenue")).cast("decimal(38,6)").alias("revenue"),
-                     (-F.col("amounts")).alias("amounts"))
-    return (new.unionByName(neg).groupBy(*keys)
-            .agg(F.sum("orders").cast("long").alias("orders"),
-                 F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
-                 F.sum("amounts").cast("long").alias("amounts")))
+def _sums(totals: DataFrame, keys: list[str]) -> DataFrame:
+    return totals.groupBy(*keys).agg(
+        F.sum("orders").cast("long").alias("orders"),
+        F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+        F.sum("amounts").cast("long").alias("amounts"))
 
 
 class SalesStreamState:
@@ -63,60 +58,42 @@ class SalesStreamState:
     def __init__(self, spark: SparkSession, root: str, staging: Staging,
                  range_size: int = 100_000):
         self.spark, self.root = spark, root
-        self.fact = IncrementalSalesFact(spark, join_path(root, "fact"), staging, range_size)
+        self.fact = IncrementalSalesFact(spark, join_path(root, "fact"), staging)
         self.store_day = KeyedTable(spark, join_path(root, "store_day"), "day_number", 32)
-        self.customer_day = KeyedTable(spark, join_path(root, "customer_day"), "customer_id",
-                                       range_size)
+        self.day_changes = BatchLog(spark, join_path(root, "day_changes"))
         self.customers = KeyedTable(spark, join_path(root, "customer_metrics"), "customer_id",
                                     range_size)
-        self.journal = join_path(root, "journal")
-
-    def _fact_lines_of(self, orders: DataFrame) -> DataFrame:
-        if not self.fact.fact.exists():
-            return self.spark.createDataFrame([], self.fact.empty_fact_schema())
-        return self.fact.fact.read_for(orders).select(*self.fact.read().columns)
+        self.applied = join_path(root, "applied")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of order header rows."""
-        done = join_path(self.journal, f"batch={batch_id}", "_done")
-        if path_exists(self.spark, done):
+        done = join_path(self.applied, f"batch={batch_id}")
+        if path_exists(self.spark, join_path(done, "_SUCCESS")) or batch.isEmpty():
             return
-        batch = batch.persist()
-        changed = batch.select("order_id").distinct().persist()
-        if changed.isEmpty():
-            batch.unpersist()
-            return
-        old_path = join_path(self.journal, f"batch={batch_id}", "old_lines")
-        if not path_exists(self.spark, join_path(old_path, "_SUCCESS")):
-            self._fact_lines_of(changed).write.mode("overwrite").parquet(old_path)
-        old = self.spark.read.parquet(old_path)
-        self.fact.merge_batch(batch)
-        new = self._fact_lines_of(changed).persist()
+        self.fact.merge_batch(batch, batch_id)
+        new, old = self.fact.changes(batch_id)
+        totals = _order_totals(new, 1).unionByName(_order_totals(old, -1))
+        self.day_changes.write(_sums(totals, ["customer_id", "order_date", "store_id"]), batch_id)
+        change = self.day_changes.read([batch_id])
 
         store_keys = ["order_date", "store_id"]
-        sd = _delta(_contributions(new, store_keys), _contributions(old, store_keys), store_keys)
-        apply_deltas(self.store_day, sd.withColumn("day_number", _day_number()),
+        apply_deltas(self.store_day, _sums(change, store_keys).withColumn("day_number", _day_number()),
                      ["day_number", *store_keys], MEASURES, batch_id)
 
-        cust_keys = ["customer_id", "order_date"]
-        cd = _delta(_contributions(new, cust_keys), _contributions(old, cust_keys), cust_keys)
-        apply_deltas(self.customer_day, cd, cust_keys, MEASURES, batch_id)
-
-        touched = cd.select("customer_id").distinct()
-        days = self.customer_day.read_for(touched).where(F.col("orders") > 0)
-        metrics = days.groupBy("customer_id").agg(
+        touched = change.select("customer_id").distinct()
+        upto = self.day_changes.read([n for n in self.day_changes.batches() if n <= batch_id])
+        days = _sums(upto.join(touched, "customer_id", "left_semi"), ["customer_id", "order_date"])
+        metrics = days.where(F.col("orders") > 0).groupBy("customer_id").agg(
             F.max("order_date").alias("last_purchase"),
             F.count(F.lit(1)).alias("frequency"),
             F.sum("revenue").alias("revenue"), F.sum("amounts").alias("amounts"))
         metrics = metrics.select(
             "customer_id", "last_purchase", "frequency",
             F.when(F.col("amounts") > 0, F.col("revenue")).cast("decimal(38,6)").alias("monetary"))
-        self.customers.replace_rows(touched, metrics, ["customer_id"])
+        self.customers.merge(touched, lambda current: current.join(touched, "customer_id", "left_anti")
+                             .unionByName(metrics), empty=metrics)
 
         self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").json(done)
-        new.unpersist()
-        changed.unpersist()
-        batch.unpersist()
 
     def sales_fact(self) -> DataFrame:
         return self.fact.read()

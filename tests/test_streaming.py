@@ -76,3 +76,25 @@ def test_pair_counts_over_batches_and_replays(spark, tmp_path):
             stream.write_batch(lines, number)
     counts = {r["cat_a"] + r["cat_b"]: r["orders"] for r in stream.counts().collect()}
     assert counts == {"AB": 1, "AC": 2, "BC": 1, "AD": 1, "BD": 1, "CD": 1}
+
+
+def test_batches_store_only_what_they_change(spark, tmp_path):
+    """A correction adds the lines of its orders and leaves every stored file as it was."""
+    folder = write_tables(spark, mini_store_rows(), str(tmp_path / "src"))
+    state = SalesStreamState(spark, str(tmp_path / "state"), Staging(spark, folder), range_size=5)
+    orders = state.fact.staging.orders
+    newest = orders.groupBy("order_id").agg({"updated_at": "max"}).toDF("order_id", "updated_at")
+    late = orders.join(newest.where("order_id = 1"), ["order_id", "updated_at"], "left_semi")
+    moved = late.selectExpr(*[c if c != "updated_at" else "updated_at + INTERVAL 1 DAY AS updated_at"
+                              for c in orders.columns])
+    state.process(orders, 0)
+    files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "state" / "fact").rglob("*.parquet")}
+    before, expected = files(), sorted(state.sales_fact().collect())
+    totals = sorted(state.daily_store_revenue().collect()), sorted(state.customer_metrics().collect())
+    state.process(moved, 1)
+    state.process(orders, 2)        # older and repeated versions
+    assert before.items() <= files().items()
+    assert {r["order_id"] for r in state.fact.lines.read([1]).collect()} == {1}
+    assert state.fact.lines.read([2]).count() == 0
+    assert sorted(state.sales_fact().collect()) == expected
+    assert totals == (sorted(state.daily_store_revenue().collect()), sorted(state.customer_metrics().collect()))
