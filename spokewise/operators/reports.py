@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import quarter_start, quarters_between, utc_wall_clock
 from spokewise.functions.money import gross_amount
+from spokewise.operators.current import by_customer
 from spokewise.operators.joins import join_small
 from spokewise.session import checkpoint_dir
 
@@ -184,11 +185,13 @@ def frequent_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     return per.where(F.col("est_lines") >= need).select("product_id", "est_lines")
 
 
-def customer_purchase_summary(customers: DataFrame, fact: DataFrame) -> DataFrame:
-    """Lifetime summary for every customer, buyers or not."""
+def customer_purchase_summary(customers: DataFrame, fact: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Lifetime summary for every customer, buyers or not.
+
+    ``tasks`` deals the orders out by customer into so many tasks."""
     per_order = fact.groupBy("customer_id", "order_id", "order_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue"))
-    per_cust = per_order.groupBy("customer_id").agg(
+    per_cust = by_customer(per_order, tasks).groupBy("customer_id").agg(
         F.min("order_date").alias("first_purchase"), F.max("order_date").alias("last_purchase"),
         F.count(F.lit(1)).alias("orders"), F.count_distinct("order_date").alias("purchase_days"),
         F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
@@ -230,9 +233,14 @@ def purchase_gaps(fact: DataFrame) -> DataFrame:
         F.col("max_gap_days").cast("int").alias("max_gap_days"))
 
 
-def cohort_retention(fact: DataFrame) -> DataFrame:
-    """Active customers per first-purchase quarter cohort and quarter offset."""
-    active = fact.select("customer_id", quarter_start("order_date").alias("q")).distinct()
+def cohort_retention(fact: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Active customers per first-purchase quarter cohort and quarter offset.
+
+    ``tasks`` deals the orders out by customer into so many tasks."""
+    active = fact.select("order_id", "customer_id", quarter_start("order_date").alias("q"))
+    if tasks is not None:
+        active = by_customer(active.distinct(), tasks)
+    active = active.select("customer_id", "q").distinct()
     checkpoint_dir(fact.sparkSession)
     active = active.checkpoint(eager=True)
     first = active.groupBy("customer_id").agg(F.min("q").alias("cohort_start"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewise.operators import quality, reports, restatements, rfm
 from spokewise.operators.current import latest_orders
 from spokewise.operators.forecast import demand_forecast
-from spokewise.operators.star import (fact_with_brand, fact_with_store_state,
+from spokewise.operators.star import (fact_tasks, fact_with_brand, fact_with_store_state,
                                       product_dim, sales_fact_from)
 from spokewise.session import work_dir, join_path
 from spokewise.sources.tables import Staging
@@ -81,8 +81,8 @@ def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_purchase_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime purchase summary of every customer."""
-    return reports.customer_purchase_summary(Staging(spark, folder).customers,
-                                             _fact(spark, folder))
+    s = Staging(spark, folder)
+    return reports.customer_purchase_summary(s.customers, _fact(spark, folder), fact_tasks(s))
 
 
 def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly retention of first-purchase-quarter cohorts."""
-    return reports.cohort_retention(_fact(spark, folder))
+    return reports.cohort_retention(_fact(spark, folder), fact_tasks(Staging(spark, folder)))
 
 
 def rfm_quarterly_history(spark: SparkSession, folder: str) -> DataFrame:

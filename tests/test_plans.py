@@ -2,7 +2,7 @@
 NTILE window, pruned scans."""
 
 from spokewise.operators import current
-from spokewise.plans import rfm, star
+from spokewise.plans import reports, rfm, star
 
 
 def plan_text(df) -> str:
@@ -28,3 +28,19 @@ def test_partitions_follow_the_number_of_lines(spark, monkeypatch):
     lines = spark.range(1000).selectExpr("id AS order_id", "1 AS item_id")
     assert current.current_lines(lines.unionAll(lines), prepartition=True).rdd.getNumPartitions() == 40
     assert current.current_lines(lines.unionAll(lines), prepartition=True).count() == 1000
+
+
+def test_number_of_tasks_has_a_bound():
+    """With more tasks than that, whole input files would be sorted in memory."""
+    assert current.order_tasks(current.FEW_LINES) is None
+    assert current.order_tasks(66_000_000) == current.order_tasks(400_000_000) == 200
+
+
+def test_rows_dealt_out_by_order_and_customer_give_the_same(spark, sf0001, monkeypatch):
+    jobs = (star.sales_fact, rfm.rfm_metrics, reports.cohort_retention, reports.customer_purchase_summary)
+    rows = lambda: [sorted(map(str, job(spark, sf0001).collect())) for job in jobs]
+    few = rows()
+    monkeypatch.setattr(current, "FEW_LINES", 100)
+    monkeypatch.setattr(current, "LINES_PER_TASK", 1000)
+    assert current.order_tasks(5000) == 5
+    assert rows() == few and all(few)
