@@ -31,9 +31,9 @@ def test_partitions_follow_the_number_of_lines(spark, monkeypatch):
 
 
 def test_number_of_tasks_has_a_bound():
-    """With more tasks than that, whole input files would be sorted in memory."""
+    """There are just as many as bound the lines, and so the memory, of each."""
     assert current.order_tasks(current.FEW_LINES) is None
-    assert current.order_tasks(66_000_000) == current.order_tasks(400_000_000) == 200
+    assert (current.order_tasks(66_000_000), current.order_tasks(400_000_000)) == (264, 1600)
 
 
 def test_rows_dealt_out_by_order_and_customer_give_the_same(spark, sf0001, monkeypatch):
