@@ -13,6 +13,9 @@ from spokewise.session import checkpoint_dir
 
 #: Patterns may be of any length.
 UNLIMITED = 2 ** 31 - 1
+#: Items in the rests of all histories behind one pattern, up to which a single task
+#: extends the pattern; longer ones are extended by all tasks together.
+LOCAL_ITEMS = 1_000_000
 
 
 def purchase_histories(fact: DataFrame, customer_col: str = "customer_id", day_col: str = "order_date",
@@ -28,7 +31,8 @@ def purchase_histories(fact: DataFrame, customer_col: str = "customer_id", day_c
             .select(customer_col, F.col("days.items").alias("sequence")))
 
 
-def purchase_sequences(histories: DataFrame, min_support: float = 0.2, min_steps: int = 2) -> DataFrame:
+def purchase_sequences(histories: DataFrame, min_support: float = 0.2, min_steps: int = 2,
+                       local_items: int = LOCAL_ITEMS) -> DataFrame:
     """(pattern, freq, support) of every sequence of ``min_steps`` or more
     item sets that at least ``min_support`` of the histories contain.
 
@@ -41,7 +45,7 @@ def purchase_sequences(histories: DataFrame, min_support: float = 0.2, min_steps
     n = histories.count()
     least = max(1, ceil(Decimal(str(min_support)) * n))
     found = PrefixSpan(minSupport=(least - 0.5) / max(n, 1), maxPatternLength=UNLIMITED,
-                       sequenceCol="sequence").findFrequentSequentialPatterns(histories)
+                       maxLocalProjDBSize=local_items, sequenceCol="sequence").findFrequentSequentialPatterns(histories)
     return (found.where(F.size("sequence") >= min_steps)
             .select(F.transform("sequence", lambda step: F.sort_array(step)).alias("pattern"), "freq",
                     (F.col("freq") / F.lit(n)).alias("support")))

@@ -62,6 +62,17 @@ def test_sequences_equal_a_plain_search(spark):
     assert got == want and any(len(p) > 2 for p in got)
 
 
+def test_sequences_mined_by_all_tasks_together_are_the_same(spark):
+    """However few items one task may take, no pattern is lost."""
+    dice = random.Random(9)
+    lines = [(c, dt.date(2018, 1, dice.randint(1, 4)), dice.choice("ABC")) for c in range(20) for _ in range(8)]
+    histories = sequences.purchase_histories(
+        spark.createDataFrame(lines, "customer_id int, order_date date, category_name string"))
+    alone, together = (sorted(map(str, sequences.purchase_sequences(histories, 0.3, local_items=n).collect()))
+                       for n in (sequences.LOCAL_ITEMS, 1))
+    assert alone == together and alone
+
+
 def test_long_sequences_are_found(spark):
     """Twelve purchase days in a row are more items than the miner looks for by default."""
     days = [(c, dt.date(2018, 1, d), "A") for c in (1, 2) for d in range(1, 13)]
