@@ -15,6 +15,18 @@ def test_fact_plan_is_jvm_only_and_pruned(spark, sf0001):
     assert "staff_id" not in plan and "required_date" not in plan
 
 
+def test_fact_lines_are_not_sorted_for_the_join(spark, sf0001):
+    """Each task keeps its headers in a hash table, also where none may be broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = plan_text(star.sales_fact(spark, sf0001))
+    finally:
+        spark.conf.set(key, usual)
+    assert "ShuffledHashJoin [order_id" in plan and "SortMergeJoin [order_id" not in plan
+
+
 def test_rfm_scores_without_global_ntile(spark, sf0001):
     plan = plan_text(rfm.rfm_fact(spark, sf0001))
     assert "ntile" not in plan.lower()
