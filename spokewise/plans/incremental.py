@@ -49,7 +49,7 @@ class IncrementalSalesFact:
         earlier = (self.headers.read(stored).select("order_id", "updated_at", "batch")
                    .join(changed, "order_id", "left_semi").groupBy("order_id")
                    .agg(F.max("updated_at").alias("stored_at"), F.max("batch").alias("replaces")))
-        return (newest.join(earlier, "order_id", "left")
+        return (newest.join(earlier.hint("shuffle_hash"), "order_id", "left")
                 .where(F.col("stored_at").isNull() | (F.col("updated_at") > F.col("stored_at"))).drop("stored_at"))
 
     def merge_batch(self, batch: DataFrame, number: int | None = None) -> None:

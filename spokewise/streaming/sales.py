@@ -82,7 +82,8 @@ class SalesStreamState:
 
         touched = change.select("customer_id").distinct()
         upto = self.day_changes.read([n for n in self.day_changes.batches() if n <= batch_id])
-        days = _sums(upto.join(touched, "customer_id", "left_semi"), ["customer_id", "order_date"])
+        # The customers of a task fit in a hash table; the changes pass by it unsorted.
+        days = _sums(upto.join(touched.hint("shuffle_hash"), "customer_id", "left_semi"), ["customer_id", "order_date"])
         metrics = days.where(F.col("orders") > 0).groupBy("customer_id").agg(
             F.max("order_date").alias("last_purchase"),
             F.count(F.lit(1)).alias("frequency"),
